@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 def two_decimals(c: Column | str) -> Column:
     """Round half up to two decimals and print exactly two decimals.
 
-    Rounding goes through decimal arithmetic, so 0.125 prints as 0.13.
+    The rounding is floor(x * 100 + 0.5) / 100 on the double value, so an
+    exact half such as 0.125 goes up to 0.13.
     """
     c = F.col(c) if isinstance(c, str) else c
-    return F.format_string("%.2f", F.round(c.cast("decimal(38,10)"), 2))
+    return F.format_string("%.2f", F.floor(c * F.lit(100.0) + F.lit(0.5)) / F.lit(100.0))
