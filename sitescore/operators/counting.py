@@ -71,12 +71,17 @@ def count_near_sites(
     keep_empty: bool = False,
     cell_deg: float = COUNT_CELL_DEG,
     broadcast_limit: int = DEFAULT_BROADCAST_LIMIT,
+    pre_aggregate: bool = True,
 ) -> DataFrame:
     """Counts of larceny, robbery and vehicle incidents per site key.
 
     ``incidents`` must already be restricted to what should count (see
     ``recent_incidents``); ``by`` adds incident columns (such as ``year``)
     to the grouping. The result is ``key + by + [larceny, robbery, vehicle]``.
+
+    When the boxes are too many to broadcast, incidents at one point are
+    first collapsed into one weighted row (``pre_aggregate``); a streaming
+    input turns this off, as an aggregate cannot feed a join there.
     """
     key = list(key or profile.key)
     by = list(by or [])
@@ -88,7 +93,7 @@ def count_near_sites(
     pairs, plan = grid_join(
         points, boxes, lat="p_lat", lon="p_lon", cell_deg=cell_deg, broadcast_limit=broadcast_limit, salt=1
     )
-    if not plan.broadcast:
+    if not plan.broadcast and pre_aggregate:
         # Shuffled join: collapse incidents at one point first, so a crowded
         # point becomes one weighted row before anything moves.
         weighted = points.groupBy("p_lat", "p_lon", *by).agg(*[F.sum(m).alias(m) for m in METRICS])
