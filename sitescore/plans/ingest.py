@@ -7,6 +7,7 @@ jobs read only the years they need.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from sitescore.session import output_path
@@ -44,9 +45,12 @@ def chi_ingest_racks(spark: SparkSession, data_dir: str) -> DataFrame:
 def chi_ingest_crimes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate CHI export lines: well-formed records become typed incidents,
     the rest (header, wrong width, missing coordinates) go to a quarantine."""
-    split = split_chi_lines(Exports(spark, data_dir).chi_crime_lines)
+    # Both outputs come from one parse of the lines, kept for the second write.
+    split = split_chi_lines(Exports(spark, data_dir).chi_crime_lines).persist(StorageLevel.MEMORY_AND_DISK)
     replace_parquet(rejected_chi_lines(split), output_path(spark, "chi_rejected_lines"))
-    return replace_parquet(typed_chi_incidents(split), output_path(spark, "chi_incidents"))
+    typed = replace_parquet(typed_chi_incidents(split), output_path(spark, "chi_incidents"))
+    split.unpersist()
+    return typed
 
 
 def chi_rejected_crime_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ reads only the incident partitions from 2013 on.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -48,9 +49,10 @@ def full_data_setup(spark: SparkSession, data_dir: str) -> DataFrame:
         replace_parquet(typed_sf_crimes(exports.sf_crimes), output_path(spark, "setup/sf_incidents"), partition_by=["year"]),
     )
     chi_racks = keep("chi_racks_typed", replace_parquet(typed_chi_racks(exports.chi_racks), output_path(spark, "setup/chi_racks_typed")))
-    split = split_chi_lines(exports.chi_crime_lines)
+    split = split_chi_lines(exports.chi_crime_lines).persist(StorageLevel.MEMORY_AND_DISK)
     keep("chi_rejected_lines", replace_parquet(rejected_chi_lines(split), output_path(spark, "setup/chi_rejected_lines")))
     chi_incidents = keep("chi_incidents", replace_parquet(typed_chi_incidents(split), output_path(spark, "setup/chi_incidents")))
+    split.unpersist()
 
     # A date after 2013-01-01 lies in 2013 or later: the year bound prunes
     # partitions, the date test stays exact.
