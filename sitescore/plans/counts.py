@@ -42,13 +42,20 @@ def sf_counts(exports: Exports, rack_condition, *, keep_empty: bool = False, by_
     return count_near_sites(sites, recent_incidents(incidents, SF), SF, keep_empty=keep_empty)
 
 
-def chi_counts(exports: Exports, rack_condition) -> DataFrame:
+def chi_counts(exports: Exports, rack_condition, *, keep_empty: bool = False, by_year: bool = False) -> DataFrame:
     """CHI counts per rack for racks meeting ``rack_condition``."""
     sites = typed_chi_racks(exports.chi_racks).where(
         F.col("lat").isNotNull() & F.col("lon").isNotNull() & rack_condition
     )
-    incidents = recent_incidents(chi_incidents(exports.chi_crime_lines), CHI)
-    counts = count_near_sites(sites, incidents, CHI)
+    incidents = chi_incidents(exports.chi_crime_lines)
+    if by_year:
+        incidents = incidents.where(
+            F.col("category").isin(*CHI.categories) & F.col("year").isNotNull()
+            & F.col("lat").isNotNull() & F.col("lon").isNotNull()
+        )
+        counts = count_near_sites(sites, incidents, CHI, by=["year"])
+        return counts.select("site_id", "address", "year", "larceny", "robbery", "vehicle")
+    counts = count_near_sites(sites, recent_incidents(incidents, CHI), CHI, keep_empty=keep_empty)
     return counts.select("site_id", "address", "larceny", "robbery", "vehicle")
 
 
@@ -104,3 +111,15 @@ def sf_rack_crime_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     racks = sf_sites_with_points(exports.sf_racks)
     incidents = recent_incidents(typed_sf_crimes(exports.sf_crimes), SF)
     return box_pairs(racks, incidents, site_cols=["address", "name"], incident_cols=["pd_id", "category"])
+
+
+def chi_counts_keep_empty(spark: SparkSession, data_dir: str) -> DataFrame:
+    """CHI crime counts for every rack with 5+ installs and a point, with
+    zeros for racks that have no recent crime nearby."""
+    return chi_counts(Exports(spark, data_dir), F.col("capacity") >= 5, keep_empty=True)
+
+
+def chi_rack_crime_counts_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per CHI rack (5+ installs) and year, nearby thefts, robberies and
+    motor vehicle thefts from well-formed lines, any year."""
+    return chi_counts(Exports(spark, data_dir), F.col("capacity") >= 5, by_year=True)

@@ -110,3 +110,28 @@ GROUP BY s.site_id, s.address
 CHI_RACK_CRIME_COUNTS = _chi_counts("s.capacity BETWEEN 20 AND 21")
 
 CHI_COUNTS_AT_LEAST_5_INSTALLS = _chi_counts("s.capacity >= 5")
+
+CHI_COUNTS_KEEP_EMPTY = f"""
+WITH counts AS ({CHI_COUNTS_AT_LEAST_5_INSTALLS}),
+{CHI_RACKS_TYPED.strip().replace("chi_racks_typed AS", "typed2 AS", 1)},
+keys AS (SELECT DISTINCT site_id, address FROM typed2 WHERE lat IS NOT NULL AND lon IS NOT NULL AND capacity >= 5)
+SELECT k.site_id, k.address,
+       COALESCE(c.larceny, 0) AS larceny, COALESCE(c.robbery, 0) AS robbery, COALESCE(c.vehicle, 0) AS vehicle
+FROM keys k LEFT JOIN counts c ON k.site_id = c.site_id AND k.address = c.address
+"""
+
+CHI_RACK_CRIME_COUNTS_BY_YEAR = f"""
+WITH {CHI_RACKS_TYPED}, {CHI_LINES_SPLIT},
+dated AS (
+  SELECT * FROM chi_incidents
+  WHERE year IS NOT NULL AND category IN ('THEFT', 'ROBBERY', 'MOTOR VEHICLE THEFT')
+    AND lat IS NOT NULL AND lon IS NOT NULL
+)
+SELECT s.site_id, s.address, i.year,
+       CAST(count_if(i.category = 'THEFT') AS BIGINT) AS larceny,
+       CAST(count_if(i.category = 'ROBBERY') AS BIGINT) AS robbery,
+       CAST(count_if(i.category = 'MOTOR VEHICLE THEFT') AS BIGINT) AS vehicle
+FROM chi_racks_typed s JOIN dated i ON {IN_BOX}
+WHERE s.lat IS NOT NULL AND s.lon IS NOT NULL AND s.capacity >= 5
+GROUP BY s.site_id, s.address, i.year
+"""

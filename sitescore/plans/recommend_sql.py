@@ -158,3 +158,15 @@ SELECT request_id, position, address, name, distance FROM (
   FROM pairs
 ) WHERE position <= 5
 """
+
+CHI_NEAREST_RACKS_TO_REQUESTS = f"""
+WITH {CHI_RACKS_TYPED}, {requests_of("chi")},
+pairs AS (
+  SELECT r.request_id, s.site_id, s.lat, s.lon, round({haversine("r", "s")}, 6) AS distance
+  FROM chi_requests r CROSS JOIN (SELECT * FROM chi_racks_typed WHERE lat IS NOT NULL AND lon IS NOT NULL) s
+)
+SELECT request_id, position, site_id, distance FROM (
+  SELECT *, CAST(row_number() OVER (PARTITION BY request_id ORDER BY distance, site_id, lat, lon) AS INTEGER) AS position
+  FROM pairs
+) WHERE position <= 5
+"""

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sitescore.operators.scoring import rank_desc, score_counts
+from sitescore.operators.scoring import rank_counts, rank_desc, score_counts
 from sitescore.plans.counts import chi_counts, sf_counts
 from sitescore.sources import Exports, typed_chi_racks
 from sitescore.sources.sinks import replace_table
@@ -147,3 +147,10 @@ def sf_score_percentiles_approx(spark: SparkSession, data_dir: str) -> DataFrame
     return row.select(
         F.posexplode("q").alias("i", "score")
     ).select(((F.col("i") + 1) * 10).cast("int").alias("p"), "score")
+
+
+def rank_counts_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three ranks of every uploaded SF count row with counts compared
+    as text, the order behind the published scores."""
+    ranked = rank_counts(Exports(spark, data_dir).sf_rack_counts, "text")
+    return ranked.select("address", "location", "larceny", "robbery", "vehicle", "larc_rank", "robb_rank", "veh_rank")

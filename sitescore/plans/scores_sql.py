@@ -94,3 +94,8 @@ SELECT 'sf' AS city, address || ',' || location AS site_key, address, score FROM
 UNION ALL
 SELECT 'chi' AS city, CAST(site_id AS VARCHAR) AS site_key, address, score FROM chi
 """
+
+RANK_COUNTS_TEXT = f"""
+WITH {scored("sf_rack_counts", "text")}
+SELECT address, location, larceny, robbery, vehicle, larc_rank, robb_rank, veh_rank FROM ranked
+"""
