@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from sitescore.sources.raw import CHI_RACKS_SCHEMA, SF_CRIMES_SCHEMA, SF_RACKS_SCHEMA
+from sitescore.sources.sinks import NULL_MARKER
 
+# An unquoted empty field reads as null, a quoted "" as the empty string.
 EXPORT_CSV_OPTIONS = {
     "header": "true",
     "sep": ",",
@@ -23,7 +25,7 @@ EXPORT_CSV_OPTIONS = {
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "nullValue": "",
+    "nullValue": NULL_MARKER,
     "emptyValue": "",
     "mode": "PERMISSIVE",
 }

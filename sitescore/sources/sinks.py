@@ -21,6 +21,11 @@ CSV_OPTIONS = {
     "emptyValue": '""',
 }
 
+# Reading: an unquoted empty field is null and a quoted "" is the empty
+# string. A null marker that text never holds (NUL) keeps Spark from also
+# turning "" into null.
+NULL_MARKER = "\u0000"
+
 CSV_READ_OPTIONS = {
     "header": "false",
     "sep": ",",
@@ -28,7 +33,7 @@ CSV_READ_OPTIONS = {
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "nullValue": "",
+    "nullValue": NULL_MARKER,
     "emptyValue": "",
     "multiLine": "true",
     "mode": "FAILFAST",

@@ -161,11 +161,15 @@ def test_score_key_must_match_as_a_pair(spark, scratch):
 
 
 def test_non_ascii_is_deleted_and_spaces_survive_csv(spark, scratch):
-    racks = [sf_rack("1 A ST", "Café ", 150, *RACK), sf_rack('2 "Q" ST', " lead, comma", 150, *RACK)]
+    racks = [
+        sf_rack("1 A ST", "Café ", 150, *RACK),
+        sf_rack('2 "Q" ST', " lead, comma", 150, *RACK),
+        sf_rack("3 A ST", "", 150, *RACK),
+    ]
     crimes = [sf_crime(100, "ROBBERY", "X", RECENT, *RACK)]
     data = write_exports(spark, scratch, {"sf_racks": racks, "sf_crimes": crimes})
     got = {(r["address"], r["name"]) for r in counts.sf_counts_csv_roundtrip(spark, data).collect()}
-    assert got == {("1 A ST", "Caf "), ('2 "Q" ST', " lead, comma")}
+    assert got == {("1 A ST", "Caf "), ('2 "Q" ST', " lead, comma"), ("3 A ST", "")}
 
 
 def test_null_and_blank_districts_in_reports(spark, scratch):
