@@ -56,4 +56,4 @@ def chi_ingest_crimes(spark: SparkSession, data_dir: str) -> DataFrame:
 def chi_rejected_crime_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quarantine of CHI lines with the first reason each one fails."""
     split = split_chi_lines(Exports(spark, data_dir).chi_crime_lines)
-    return replace_parquet(rejected_chi_lines(split), output_path(spark, "chi_rejected_lines"))
+    return replace_parquet(rejected_chi_lines(split), output_path(spark, "chi_quarantine"))

@@ -149,7 +149,7 @@ def sf_crime_exploration_reports(spark: SparkSession, data_dir: str) -> DataFram
     written: list[tuple[str, DataFrame]] = []
 
     def keep(name: str, df: DataFrame) -> DataFrame:
-        stored = replace_table(df, name)
+        stored = replace_table(df, f"explore_{name}")
         written.append((name, stored))
         return stored
 
