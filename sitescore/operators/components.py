@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sitescore.session import checkpoint_dir
+from sitescore.session import cut_lineage
 
 MAX_ROUNDS = 200
 
@@ -26,10 +26,9 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     node id; ranks order the nodes). edges: ``src``, ``dst`` (either
     direction is enough). Returns ``id``, ``label`` (the least rank).
     """
-    checkpoint_dir(nodes.sparkSession)
     links = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    links = links.where(F.col("src") != F.col("dst")).distinct().checkpoint()
-    labels = nodes.select("id", F.col("rank").alias("label")).checkpoint()
+    links = cut_lineage(links.where(F.col("src") != F.col("dst")).distinct())
+    labels = cut_lineage(nodes.select("id", F.col("rank").alias("label")))
 
     for _ in range(MAX_ROUNDS):
         from_neighbours = links.join(labels.withColumnRenamed("id", "src"), "src").select(
@@ -40,7 +39,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
         jumped = hooked.join(target, F.col("label.id") == F.col("_t"), "left").select(
             "id", F.least(F.col("label"), F.coalesce(F.col("_tl"), F.col("label"))).alias("label")
         )
-        jumped = jumped.checkpoint()
+        jumped = cut_lineage(jumped)
         changed = (
             jumped.join(labels.withColumnRenamed("label", "_old"), "id")
             .where(F.col("label") != F.col("_old"))

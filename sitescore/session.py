@@ -11,7 +11,8 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 
 OUTPUT_DIR_CONF = "spark.sitescore.outputDir"
 
@@ -47,3 +48,16 @@ def checkpoint_dir(spark: SparkSession) -> str:
     target = configured or _join(output_root(spark), "_checkpoints")
     sc.setCheckpointDir(target)
     return sc.getCheckpointDir()
+
+
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the checkpoint folder and continue from the written copy.
+
+    The rows are kept while the checkpoint is written, so the plan runs once
+    rather than once to count and once more to write.
+    """
+    checkpoint_dir(df.sparkSession)
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    written = kept.checkpoint(eager=True)
+    kept.unpersist()
+    return written
