@@ -31,26 +31,43 @@ def _rank_key(value: str, order: str):
     return c.cast("string") if order == "text" else c
 
 
-def value_ranks(df: DataFrame, value: str, order: str = "numeric") -> DataFrame:
-    """(value key, rank) for each distinct value: 1 + rows with a greater value."""
-    hist = df.groupBy(_rank_key(value, order).alias("_v")).agg(F.count(F.lit(1)).alias("_n"))
-    above = Window.orderBy(F.col("_v").desc_nulls_last()).rowsBetween(Window.unboundedPreceding, -1)
-    return hist.select("_v", (F.coalesce(F.sum("_n").over(above), F.lit(0)) + 1).cast("bigint").alias("_rank"))
-
-
-def rank_desc(df: DataFrame, value: str, rank_col: str, order: str = "numeric") -> DataFrame:
-    """Add ``rank_col``: 1 + number of rows of ``df`` with a greater ``value``."""
-    ranks = value_ranks(df, value, order).withColumnRenamed("_v", "_rv")
+def value_ranks(df: DataFrame, value: str, order: str = "numeric", by: list[str] | None = None) -> DataFrame:
+    """(by..., value key, rank) for each distinct value: 1 + rows (in the same
+    ``by`` group) with a greater value."""
+    by = list(by or [])
+    hist = df.groupBy(*by, _rank_key(value, order).alias("_v")).agg(F.count(F.lit(1)).alias("_n"))
+    above = (
+        Window.partitionBy(*by)
+        .orderBy(F.col("_v").desc_nulls_last())
+        .rowsBetween(Window.unboundedPreceding, -1)
+    )
+    rank = (F.coalesce(F.sum("_n").over(above), F.lit(0)) + 1).cast("bigint")
+    return hist.select(*by, "_v", rank.alias("_rank"))
+
+
+def rank_desc(
+    df: DataFrame, value: str, rank_col: str, order: str = "numeric", by: list[str] | None = None
+) -> DataFrame:
+    """Add ``rank_col``: 1 + number of rows of ``df`` (in the same ``by``
+    group) with a greater ``value``."""
+    by = list(by or [])
+    ranks = value_ranks(df, value, order, by).withColumnRenamed("_v", "_rv")
+    for b in by:
+        ranks = ranks.withColumnRenamed(b, f"_rb_{b}")
     keyed = df.withColumn("_v", _rank_key(value, order))
-    out = keyed.join(ranks, keyed["_v"].eqNullSafe(ranks["_rv"]), "inner")
-    return out.drop("_v", "_rv").withColumnRenamed("_rank", rank_col)
+    cond = keyed["_v"].eqNullSafe(ranks["_rv"])
+    for b in by:
+        cond = cond & keyed[b].eqNullSafe(ranks[f"_rb_{b}"])
+    out = keyed.join(ranks, cond, "inner")
+    return out.drop("_v", "_rv", *[f"_rb_{b}" for b in by]).withColumnRenamed("_rank", rank_col)
 
 
-def rank_counts(counts: DataFrame, order: str = "numeric") -> DataFrame:
-    """Add larc_rank, robb_rank and veh_rank, each over the whole table."""
+def rank_counts(counts: DataFrame, order: str = "numeric", by: list[str] | None = None) -> DataFrame:
+    """Add larc_rank, robb_rank and veh_rank, each over the whole table (or
+    within each ``by`` group)."""
     out = counts
     for metric in METRICS:
-        out = rank_desc(out, metric, RANK_COLUMNS[metric], order)
+        out = rank_desc(out, metric, RANK_COLUMNS[metric], order, by)
     return out
 
 
@@ -59,22 +76,28 @@ def average_rank(ranked: DataFrame) -> DataFrame:
     return ranked.withColumn("avg_rank", total / F.lit(3.0))
 
 
-def normalize_score(averaged: DataFrame, top: float = 10.0) -> DataFrame:
+def normalize_score(averaged: DataFrame, top: float = 10.0, by: list[str] | None = None) -> DataFrame:
     """score = avg_rank * top / max(avg_rank); the best row scores ``top``.
 
-    The maximum is one scalar aggregate, fetched once and used as a literal,
-    so no row ever has to meet every other row.
+    Over the whole table the maximum is one scalar aggregate, fetched once
+    and used as a literal, so no row ever has to meet every other row.
+    Within ``by`` groups the maxima are one row per group, joined back.
     """
+    if by:
+        best = averaged.groupBy(*by).agg(F.max("avg_rank").alias("_best"))
+        out = averaged.join(best, list(by), "inner")
+        return out.withColumn("score", F.col("avg_rank") * F.lit(float(top)) / F.col("_best")).drop("_best")
     best = averaged.agg(F.max("avg_rank").alias("m")).first()["m"]
     if best is None:
         return averaged.withColumn("score", F.lit(None).cast("double"))
     return averaged.withColumn("score", F.col("avg_rank") * F.lit(float(top)) / F.lit(float(best)))
 
 
-def score_counts(counts: DataFrame, order: str = "numeric") -> DataFrame:
+def score_counts(counts: DataFrame, order: str = "numeric", by: list[str] | None = None) -> DataFrame:
     """Counts plus larc_rank, robb_rank, veh_rank, avg_rank and score.
 
     Every input row is scored on its own: repeated rows and keys are not
-    merged. ``counts`` is read several times, so pass a stored table.
+    merged. With ``by``, rows are ranked and scaled within each group only.
+    ``counts`` is read several times, so pass a stored table.
     """
-    return normalize_score(average_rank(rank_counts(counts, order)))
+    return normalize_score(average_rank(rank_counts(counts, order, by)), by=by)

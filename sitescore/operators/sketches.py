@@ -14,6 +14,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sitescore.session import cut_lineage
+
 SKETCH_RSD = 0.01
 EXACT_BELOW = 1000
 
@@ -37,10 +39,11 @@ def distinct_count(df: DataFrame, keys: list[str], value: str, alias: str, exact
 def heavy_hitters(df: DataFrame, key: str, share: float, alias: str = "rows") -> DataFrame:
     """Values of ``key`` holding at least ``share`` of all rows, with counts.
 
-    Counting is exact: per-value counts combine inside each task before the
-    shuffle, so even a value holding a third of the table moves as one row
-    per task.
+    Counting is exact and reads the table once: per-value counts combine
+    inside each task before the shuffle (so even a value holding a third of
+    the table moves as one row per task), are checkpointed, and the total
+    is summed from them.
     """
-    total = df.count()
-    counts = df.groupBy(key).agg(F.count(F.lit(1)).alias(alias))
+    counts = cut_lineage(df.groupBy(key).agg(F.count(F.lit(1)).alias(alias)))
+    total = counts.agg(F.sum(alias)).first()[0] or 0
     return counts.where(F.col(alias) >= F.lit(share * total))

@@ -154,3 +154,13 @@ def rank_counts_text(spark: SparkSession, data_dir: str) -> DataFrame:
     as text, the order behind the published scores."""
     ranked = rank_counts(Exports(spark, data_dir).sf_rack_counts, "text")
     return ranked.select("address", "location", "larceny", "robbery", "vehicle", "larc_rank", "robb_rank", "veh_rank")
+
+
+def sf_rack_score_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per SF rack key (3+ spaces) and year: that year's nearby counts and
+    the numeric-order score among all keys with a crime nearby that year,
+    to show how a rack's standing moves over time."""
+    counts = sf_counts(Exports(spark, data_dir), F.col("capacity") >= 3, by_year=True)
+    stored = replace_table(counts, "sf_yearly_counts")
+    scored = score_counts(stored, "numeric", by=["year"])
+    return scored.select("address", "name", "year", "larceny", "robbery", "vehicle", "avg_rank", "score")

@@ -1,6 +1,10 @@
 """Reference SQL (DuckDB) for the scoring jobs, using plain window ranks."""
 
-from sitescore.plans.counts_sql import CHI_COUNTS_AT_LEAST_5_INSTALLS, SF_COUNTS_AT_LEAST_3_SPACES
+from sitescore.plans.counts_sql import (
+    CHI_COUNTS_AT_LEAST_5_INSTALLS,
+    SF_COUNTS_AT_LEAST_3_SPACES,
+    SF_RACK_CRIME_COUNTS_BY_YEAR,
+)
 from sitescore.plans.typed_views_sql import CHI_RACKS_TYPED, scored
 
 SF_UPLOAD_SCORES = f"""
@@ -99,3 +103,18 @@ RANK_COUNTS_TEXT = f"""
 WITH {scored("sf_rack_counts", "text")}
 SELECT address, location, larceny, robbery, vehicle, larc_rank, robb_rank, veh_rank FROM ranked
 """
+
+SF_RACK_SCORE_HISTORY = f"""
+WITH counts AS ({SF_RACK_CRIME_COUNTS_BY_YEAR}),
+ranked AS (
+  SELECT *,
+         CAST(rank() OVER (PARTITION BY year ORDER BY larceny DESC) AS BIGINT) AS larc_rank,
+         CAST(rank() OVER (PARTITION BY year ORDER BY robbery DESC) AS BIGINT) AS robb_rank,
+         CAST(rank() OVER (PARTITION BY year ORDER BY vehicle DESC) AS BIGINT) AS veh_rank
+  FROM counts
+),
+averaged AS (SELECT *, (larc_rank + robb_rank + veh_rank) / 3::DOUBLE AS avg_rank FROM ranked)
+SELECT address, name, year, larceny, robbery, vehicle, avg_rank,
+       avg_rank * 10::DOUBLE / (max(avg_rank) OVER (PARTITION BY year)) AS score
+FROM averaged
+"""

@@ -127,3 +127,11 @@ def test_spatial_plans_have_no_nested_loops_or_python(spark, sf01, job):
     for banned in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython"):
         assert banned not in plan
     assert "BroadcastHashJoin" in plan or "SortMergeJoin" in plan
+
+
+def test_grouped_rank_equals_plain_rank_within_groups(spark):
+    rows = [(i, i % 3, RNG.choice([0, 1, 2, 5, 5, 9])) for i in range(200)]
+    df = spark.createDataFrame(rows, "id long, g long, v long").repartition(4)
+    got = {r["id"]: r["r"] for r in rank_desc(df, "v", "r", "numeric", by=["g"]).collect()}
+    for i, g, v in rows:
+        assert got[i] == 1 + sum(1 for _, h, w in rows if h == g and w > v)
