@@ -16,13 +16,22 @@ NON_ASCII = r"[^\x00-\x7F]"
 CSV_FIELD = r'("(?:[^"]|"")*"|[^,]*),'
 
 
+def _ascii_only(c: Column) -> Column:
+    """True when every character is ASCII: UTF-8 bytes equal characters."""
+    return F.octet_length(c) == F.length(c)
+
+
 def strip_non_ascii(c: Column | str) -> Column:
-    """Delete every non-ASCII character; nothing is trimmed or case-folded."""
-    return F.regexp_replace(F.col(c) if isinstance(c, str) else c, NON_ASCII, "")
+    """Delete every non-ASCII character; nothing is trimmed or case-folded.
+
+    Text that is already ASCII (nearly all of it) skips the regex.
+    """
+    c = F.col(c) if isinstance(c, str) else c
+    return F.when(_ascii_only(c), c).otherwise(F.regexp_replace(c, NON_ASCII, ""))
 
 
 def has_non_ascii(c: Column | str) -> Column:
-    return (F.col(c) if isinstance(c, str) else c).rlike(NON_ASCII)
+    return ~_ascii_only(F.col(c) if isinstance(c, str) else c)
 
 
 def csv_fields(line: Column | str) -> Column:
