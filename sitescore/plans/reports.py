@@ -3,6 +3,8 @@ date, weekday, hour and month, for bicycle thefts and auto offenses."""
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -169,5 +171,5 @@ def sf_crime_exploration_reports(spark: SparkSession, data_dir: str) -> DataFram
             part = by_district.where(F.col("district") == district).select("incident_date", "ct_date")
             keep(f"pd_{label}_date_{district.lower()}", part)
 
-    summary = [(name, stored.count()) for name, stored in written]
-    return spark.createDataFrame(summary, "report string, rows bigint")
+    counts = [stored.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("report"), "rows") for name, stored in written]
+    return reduce(DataFrame.unionByName, counts)

@@ -11,6 +11,8 @@ reads only the incident partitions from 2013 on.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -69,5 +71,5 @@ def full_data_setup(spark: SparkSession, data_dir: str) -> DataFrame:
         scored = score_counts(counts, "numeric")
         keep(f"{city}_scores", replace_table(scored.select(*key, "larceny", "robbery", "vehicle", "avg_rank", "score"), f"setup_{city}_scores"))
 
-    summary = [(name, df.count()) for name, df in written]
-    return spark.createDataFrame(summary, "table string, rows bigint")
+    counts = [df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("table"), "rows") for name, df in written]
+    return reduce(DataFrame.unionByName, counts)

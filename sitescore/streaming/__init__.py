@@ -1,0 +1 @@
+"""Structured Streaming jobs and the batch-keyed tables they write."""
