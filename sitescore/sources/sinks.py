@@ -10,6 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sitescore.session import output_path
+
 CSV_OPTIONS = {
     "header": "false",
     "sep": ",",
@@ -40,13 +42,19 @@ CSV_READ_OPTIONS = {
 }
 
 
-def replace_table(df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Write ``df`` as the catalog table ``name``, replacing it, and read it back."""
-    writer = df.write.mode("overwrite").format("parquet")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.saveAsTable(name)
-    return df.sparkSession.table(name).select(*df.columns)
+def replace_table(df: DataFrame, name: str) -> DataFrame:
+    """Store ``df`` as the table ``name``, replacing the earlier one, and read it back.
+
+    The rows are written as Parquet under the output folder and the catalog
+    names them as an external table, so a later run (in this session or a
+    new one) overwrites the files and re-points the name.
+    """
+    spark = df.sparkSession
+    path = output_path(spark, f"tables/{name}")
+    df.write.mode("overwrite").parquet(path)
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    spark.catalog.createTable(name, path=path, source="parquet")
+    return spark.read.parquet(path).select(*df.columns)
 
 
 def replace_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
