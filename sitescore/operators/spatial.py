@@ -30,7 +30,7 @@ WIDE_CELL = -(2**62)
 # Slack in degrees added to a box before it is turned into cells, so that a
 # point on a computed edge always falls in one of the box's cells.
 CELL_PAD = 1e-9
-DEFAULT_BROADCAST_LIMIT = 1_000_000
+DEFAULT_BROADCAST_LIMIT = 500_000
 
 
 @dataclass(frozen=True)
