@@ -135,3 +135,27 @@ def test_grouped_rank_equals_plain_rank_within_groups(spark):
     got = {r["id"]: r["r"] for r in rank_desc(df, "v", "r", "numeric", by=["g"]).collect()}
     for i, g, v in rows:
         assert got[i] == 1 + sum(1 for _, h, w in rows if h == g and w > v)
+
+
+def test_polar_sites_span_every_longitude(spark):
+    # Made-up sites at and near the north pole, where a search circle or a
+    # counting box covers every longitude.
+    sites_rows = [("pole", "p", 90.0, 0.0), ("near", "n", 89.9995, 45.0), ("city", "c", 37.77, -122.42)]
+    points_rows = [(i, CATS[i % 3], 89.999 + RNG.uniform(0, 0.001), RNG.uniform(-180, 180)) for i in range(60)]
+    points_rows += [(100, CATS[0], 37.7701, -122.4201), (101, CATS[1], 89.98, 10.0)]
+    sites = spark.createDataFrame(sites_rows, "address string, name string, lat double, lon double")
+    incidents = spark.createDataFrame(points_rows, "pd_id long, category string, lat double, lon double")
+    pairs = within_miles(
+        incidents.select("pd_id", F.col("lat").alias("p_lat"), F.col("lon").alias("p_lon")),
+        sites.select("address", F.col("lat").alias("s_lat"), F.col("lon").alias("s_lon")),
+        point_lat="p_lat", point_lon="p_lon", site_lat="s_lat", site_lon="s_lon", miles=0.25,
+    )
+    got = sorted((r["pd_id"], r["address"]) for r in pairs.collect())
+    want = sorted(
+        (i, s[0]) for i, _, lat, lon in points_rows for s in sites_rows if _haversine((lat, lon), (s[2], s[3])) <= 0.25
+    )
+    assert got == want and any(a == "pole" for _, a in got)
+    counted = count_near_sites(sites, incidents, SF).collect()
+    assert {(r["address"], r["name"]): (r["larceny"], r["robbery"], r["vehicle"]) for r in counted} == _brute_counts(
+        sites_rows, points_rows
+    )
