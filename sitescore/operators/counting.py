@@ -43,12 +43,18 @@ def category_indicators(incidents: DataFrame, profile: CityProfile) -> DataFrame
 
 
 def site_count_boxes(sites: DataFrame, key: list[str], miles: float = BOX_MILES) -> DataFrame:
-    """Sites with a point, reduced to key, point and counting-box bounds."""
+    """Sites with a point, reduced to key, point (s_lat, s_lon), half widths
+    (dlat, dlon) and box bounds. A box whose longitude reach is a half turn or
+    more (a site at a pole) spans every longitude: its min_lon/max_lon are null."""
+    located = sites.where(F.col("lat").isNotNull() & F.col("lon").isNotNull())
     dlat, dlon = box_half_widths("lat", miles)
-    boxes = sites.where(F.col("lat").isNotNull() & F.col("lon").isNotNull()).select(
-        *key, F.col("lat").alias("s_lat"), F.col("lon").alias("s_lon")
+    boxes = located.select(
+        *key,
+        F.col("lat").alias("s_lat"),
+        F.col("lon").alias("s_lon"),
+        dlat.cast("double").alias("dlat"),
+        dlon.alias("dlon"),
     )
-    boxes = boxes.withColumns({"dlat": dlat.cast("double"), "dlon": box_half_widths("s_lat", miles)[1]})
     wide = F.col("dlon") >= 180.0
     return boxes.withColumns(
         {
