@@ -171,15 +171,22 @@ SELECT request_id, position, site_id, distance FROM (
 ) WHERE position <= 5
 """
 
-SF_RECOMMENDATION_COVERAGE = f"""
-{_SF_SCORED},
-answered AS (SELECT DISTINCT request_id FROM sf_scored)
+def _coverage(city: str) -> str:
+    prelude = _SF_SCORED if city == "sf" else _CHI_SCORED
+    return f"""
+{prelude},
+answered AS (SELECT DISTINCT request_id FROM {city}_scored)
 SELECT CAST(floor(q.lat / 0.01::DOUBLE) AS BIGINT) AS cell_lat,
        CAST(floor(q.lon / 0.01::DOUBLE) AS BIGINT) AS cell_lon,
        count(*) AS requests,
        CAST(count(a.request_id) AS BIGINT) AS answered,
        count(a.request_id) / count(*) AS answered_share
-FROM (SELECT DISTINCT request_id, lat, lon FROM sf_requests) q
+FROM (SELECT DISTINCT request_id, lat, lon FROM {city}_requests) q
 LEFT JOIN answered a ON q.request_id = a.request_id
 GROUP BY cell_lat, cell_lon
 """
+
+
+SF_RECOMMENDATION_COVERAGE = _coverage("sf")
+
+CHI_RECOMMENDATION_COVERAGE = _coverage("chi")

@@ -164,3 +164,12 @@ def sf_rack_score_history(spark: SparkSession, data_dir: str) -> DataFrame:
     stored = replace_table(counts, "sf_yearly_counts")
     scored = score_counts(stored, "numeric", by=["year"])
     return scored.select("address", "name", "year", "larceny", "robbery", "vehicle", "avg_rank", "score")
+
+
+def chi_rack_score_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per CHI rack (5+ installs) and year: that year's nearby counts and the
+    numeric-order score among racks with a crime nearby that year."""
+    counts = chi_counts(Exports(spark, data_dir), F.col("capacity") >= 5, by_year=True)
+    stored = replace_table(counts, "chi_yearly_counts")
+    scored = score_counts(stored, "numeric", by=["year"])
+    return scored.select("site_id", "address", "year", "larceny", "robbery", "vehicle", "avg_rank", "score")

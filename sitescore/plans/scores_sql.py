@@ -3,6 +3,7 @@
 from sitescore.plans.counts_sql import (
     CHI_COUNTS_AT_LEAST_5_INSTALLS,
     SF_COUNTS_AT_LEAST_3_SPACES,
+    CHI_RACK_CRIME_COUNTS_BY_YEAR,
     SF_RACK_CRIME_COUNTS_BY_YEAR,
 )
 from sitescore.plans.typed_views_sql import CHI_RACKS_TYPED, scored
@@ -118,3 +119,18 @@ SELECT address, name, year, larceny, robbery, vehicle, avg_rank,
        avg_rank * 10::DOUBLE / (max(avg_rank) OVER (PARTITION BY year)) AS score
 FROM averaged
 """
+
+CHI_RACK_SCORE_HISTORY = f"""
+WITH counts AS ({CHI_RACK_CRIME_COUNTS_BY_YEAR}),
+ranked AS (
+  SELECT *,
+         CAST(rank() OVER (PARTITION BY year ORDER BY larceny DESC) AS BIGINT) AS larc_rank,
+         CAST(rank() OVER (PARTITION BY year ORDER BY robbery DESC) AS BIGINT) AS robb_rank,
+         CAST(rank() OVER (PARTITION BY year ORDER BY vehicle DESC) AS BIGINT) AS veh_rank
+  FROM counts
+),
+averaged AS (SELECT *, (larc_rank + robb_rank + veh_rank) / 3::DOUBLE AS avg_rank FROM ranked)
+SELECT site_id, address, year, larceny, robbery, vehicle, avg_rank,
+       avg_rank * 10::DOUBLE / (max(avg_rank) OVER (PARTITION BY year)) AS score
+FROM averaged
+"""
