@@ -66,6 +66,13 @@ def site_count_boxes(sites: DataFrame, key: list[str], miles: float = BOX_MILES)
     )
 
 
+def _inside_box():
+    """The exact box test of an incident (p_lat, p_lon) against a site box."""
+    return (F.abs(F.col("p_lat") - F.col("s_lat")) <= F.col("dlat")) & (
+        F.abs(F.col("p_lon") - F.col("s_lon")) <= F.col("dlon")
+    )
+
+
 def count_near_sites(
     sites: DataFrame,
     incidents: DataFrame,
@@ -96,8 +103,16 @@ def count_near_sites(
         F.col("lat").alias("p_lat"), F.col("lon").alias("p_lon"), *by, *METRICS
     )
 
+    # Without pre-aggregation a shuffled join spreads each cell over salted
+    # sub-keys instead.
     pairs, plan = grid_join(
-        points, boxes, lat="p_lat", lon="p_lon", cell_deg=cell_deg, broadcast_limit=broadcast_limit, salt=1
+        points,
+        boxes,
+        lat="p_lat",
+        lon="p_lon",
+        cell_deg=cell_deg,
+        broadcast_limit=broadcast_limit,
+        salt=1 if pre_aggregate else 8,
     )
     if not plan.broadcast and pre_aggregate:
         # Shuffled join: collapse incidents at one point first, so a crowded
@@ -106,11 +121,8 @@ def count_near_sites(
         pairs, plan = grid_join(
             weighted, boxes, lat="p_lat", lon="p_lon", cell_deg=cell_deg, broadcast_limit=broadcast_limit, salt=1
         )
-    inside = (F.abs(F.col("p_lat") - F.col("s_lat")) <= F.col("dlat")) & (
-        F.abs(F.col("p_lon") - F.col("s_lon")) <= F.col("dlon")
-    )
     counts = (
-        pairs.where(inside)
+        pairs.where(_inside_box())
         .groupBy(*key, *by)
         .agg(*[F.sum(m).cast("bigint").alias(m) for m in METRICS])
     )
@@ -134,7 +146,4 @@ def box_pairs(
     boxes = site_count_boxes(sites, site_cols, miles)
     points = incidents.select(F.col("lat").alias("p_lat"), F.col("lon").alias("p_lon"), *incident_cols)
     pairs, _ = grid_join(points, boxes, lat="p_lat", lon="p_lon", cell_deg=cell_deg, broadcast_limit=broadcast_limit)
-    inside = (F.abs(F.col("p_lat") - F.col("s_lat")) <= F.col("dlat")) & (
-        F.abs(F.col("p_lon") - F.col("s_lon")) <= F.col("dlon")
-    )
-    return pairs.where(inside).select(*site_cols, *incident_cols)
+    return pairs.where(_inside_box()).select(*site_cols, *incident_cols)
