@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from sitescore.operators.scoring import rank_counts, rank_desc, score_counts
 from sitescore.plans.counts import chi_counts, sf_counts
 from sitescore.sources import Exports, typed_chi_racks
-from sitescore.sources.sinks import replace_table
+from sitescore.sources.raw import CHI_RACK_COUNTS_SCHEMA, SF_RACK_COUNTS_SCHEMA
+from sitescore.sources.sinks import read_counts_csv, replace_table
 
 
 def sf_upload_scored(exports: Exports, order: str) -> DataFrame:
@@ -173,3 +174,17 @@ def chi_rack_score_history(spark: SparkSession, data_dir: str) -> DataFrame:
     stored = replace_table(counts, "chi_yearly_counts")
     scored = score_counts(stored, "numeric", by=["year"])
     return scored.select("site_id", "address", "year", "larceny", "robbery", "vehicle", "avg_rank", "score")
+
+
+def score_uploaded_counts(spark: SparkSession, folder: str, city: str, order: str = "text") -> DataFrame:
+    """Score an uploaded counts folder: every headerless CSV file in it, one
+    count row per line (SF: address, location, larceny, robbery, vehicle;
+    CHI: address, rack_id, ...), each row scored on its own."""
+    schema = SF_RACK_COUNTS_SCHEMA if city == "sf" else CHI_RACK_COUNTS_SCHEMA
+    counts = read_counts_csv(spark, folder, schema)
+    if city != "sf":
+        counts = counts.withColumnRenamed("rack_id", "site_id")
+    key = ["address", "location"] if city == "sf" else ["address", "site_id"]
+    stored = replace_table(counts, f"{city}_uploaded_counts")
+    scored = score_counts(stored, order)
+    return scored.select(*key, "larc_rank", "robb_rank", "veh_rank", "avg_rank", "score")

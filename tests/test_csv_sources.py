@@ -8,6 +8,9 @@ from __future__ import annotations
 import os
 import uuid
 
+import pytest
+
+from sitescore.plans.scores import score_uploaded_counts
 from sitescore.sources import chi_incidents, typed_chi_racks, typed_sf_crimes, typed_sf_racks
 from sitescore.sources.csv_exports import (
     read_chi_crime_lines_text,
@@ -87,3 +90,14 @@ def test_external_table_and_sql_over_views(spark, scratch):
     assert table.count() == 2
     out = sql_over_views(spark, {"c": table}, "SELECT location, larceny FROM c WHERE robbery > 1").collect()
     assert [(r["location"], r["larceny"]) for r in out] == [("x, y", 3)]
+
+
+def test_scoring_an_uploaded_counts_folder_reads_every_file(spark, scratch):
+    folder = os.path.join(scratch, f"upload-{uuid.uuid4().hex[:8]}")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "part-a.csv"), "w", encoding="utf-8") as fh:
+        fh.write('A ST,"A, one",100,2,1\nB ST,B,20,10,1\n')
+    with open(os.path.join(folder, "part-b.csv"), "w", encoding="utf-8") as fh:
+        fh.write("C ST,C,9,2,3\nD ST,D,20,0,0\n")
+    got = {r["location"]: r["score"] for r in score_uploaded_counts(spark, folder, "sf", "text").collect()}
+    assert got == {"A, one": pytest.approx(7.0), "B": pytest.approx(7.0), "C": pytest.approx(3.0), "D": pytest.approx(10.0)}
