@@ -43,12 +43,19 @@ def sf_crime_record_issues(spark: SparkSession, data_dir: str) -> DataFrame:
         "blank_district": F.col("pd_district") == "",
         "non_ascii": reduce(lambda a, b: a | b, [F.coalesce(has_non_ascii(c), F.lit(False)) for c in SF_CRIME_TEXT_COLUMNS]),
     }
-    per_record = crimes.groupBy("pd_id").agg(
-        F.count(F.lit(1)).alias("_copies"),
-        *[F.max(F.coalesce(cond, F.lit(False)).cast("int")).alias(name) for name, cond in flags.items()],
+    # The defects of a row travel as one bitmask, so the shuffle carries an
+    # id, a count and one int per offense record.
+    names = list(flags)
+    mask = sum(
+        (F.coalesce(flags[name], F.lit(False)).cast("int") * F.lit(1 << bit) for bit, name in enumerate(names)),
+        F.lit(0),
     )
+    per_record = crimes.groupBy("pd_id").agg(F.count(F.lit(1)).alias("_copies"), F.bit_or(mask).alias("_mask"))
     totals = per_record.agg(
-        *[F.sum(F.col(name) * F.col("_copies")).alias(name) for name in flags],
+        *[
+            F.sum(F.shiftright(F.col("_mask"), bit).bitwiseAND(F.lit(1)) * F.col("_copies")).alias(name)
+            for bit, name in enumerate(names)
+        ],
         F.sum(F.col("_copies") - 1).alias("repeated_row"),
     )
     totals = totals.fillna(0)
