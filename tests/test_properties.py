@@ -159,3 +159,19 @@ def test_polar_sites_span_every_longitude(spark):
     assert {(r["address"], r["name"]): (r["larceny"], r["robbery"], r["vehicle"]) for r in counted} == _brute_counts(
         sites_rows, points_rows
     )
+
+
+@pytest.mark.parametrize("partitions", ["1", "13"])
+def test_recommendations_do_not_depend_on_shuffle_partitions(spark, sf01, partitions):
+    def picks():
+        return sorted(
+            tuple(r) for r in recommend.sf_safe_parking_recommendations(spark, sf01).collect()
+        )
+
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    baseline = picks()
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+        assert picks() == baseline
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
