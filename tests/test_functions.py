@@ -74,3 +74,25 @@ def test_strip_non_ascii_only_deletes(spark):
 )
 def test_two_decimals_rounds_half_up(spark, value, text):
     assert _one(spark, [value], "v double", two_decimals("v")) == [text]
+
+
+def test_csv_fields_round_trip_random_well_formed_lines(spark):
+    import random
+
+    rng = random.Random(7)
+    alphabet = ["a", "b", "1", " ", ",", '"', "é", "(", ")", "-"]
+
+    def field():
+        text = "".join(rng.choice(alphabet) for _ in range(rng.randint(0, 6)))
+        if any(ch in text for ch in ',"') or (text and rng.random() < 0.2):
+            return text, '"' + text.replace('"', '""') + '"'
+        return text, text
+
+    cases = []
+    for _ in range(300):
+        fields = [field() for _ in range(rng.randint(1, 8))]
+        cases.append(([f for f, _ in fields], ",".join(enc for _, enc in fields)))
+    got = _one(spark, [line for _, line in cases], "v string", csv_fields("v"))
+    for (fields, line), parsed in zip(cases, got):
+        assert parsed == fields, line
+        assert parsed == next(csv.reader(io.StringIO(line)), [""]), line
