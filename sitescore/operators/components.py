@@ -1,12 +1,13 @@
 """Connected components of a graph held as DataFrames.
 
-Each node starts labelled with its own ``rank`` (a struct whose last field
-is the node id); every round a node takes the least label among itself and
-its neighbours (hooking), then the label of the node its label points to
-(pointer jumping), which shortens long chains geometrically instead of one
-hop per round. At the fixed point every node carries the least rank of its
-component. Labels are checkpointed every round, so lineage stays one round
-deep however many rounds a graph needs.
+Node ids are longs whose order is the order of preference: each component
+is labelled with its least id. Every round a node takes the least label
+among itself and its neighbours (hooking), then the label of the node its
+label names (pointer jumping), which shortens long chains geometrically
+instead of one hop per round. Labels are numbers, so both steps are hash
+aggregates and joins on a long. Each round's labels are checkpointed with
+the previous label beside them, so lineage stays one round deep and the
+fixed-point test is a scan of the checkpoint, not another join.
 """
 
 from __future__ import annotations
@@ -20,33 +21,31 @@ MAX_ROUNDS = 200
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
-    """Least ``rank`` of each node's component.
+    """Least node id of each node's component.
 
-    nodes: ``id``, ``rank`` (struct ending in a field ``id`` equal to the
-    node id; ranks order the nodes). edges: ``src``, ``dst`` (either
-    direction is enough). Returns ``id``, ``label`` (the least rank).
+    nodes: ``id`` (long). edges: ``src``, ``dst`` (either direction is
+    enough). Returns ``id``, ``label``.
     """
     links = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     links = cut_lineage(links.where(F.col("src") != F.col("dst")).distinct())
-    labels = cut_lineage(nodes.select("id", F.col("rank").alias("label")))
+    labels = cut_lineage(nodes.select("id", F.col("id").alias("label")))
 
     for _ in range(MAX_ROUNDS):
         from_neighbours = links.join(labels.withColumnRenamed("id", "src"), "src").select(
-            F.col("dst").alias("id"), "label"
+            F.col("dst").alias("id"), "label", F.lit(None).cast("long").alias("_old")
+        )
+        own = labels.select("id", "label", F.col("label").alias("_old"))
+        hooked = own.unionByName(from_neighbours).groupBy("id").agg(
+            F.min("label").alias("label"), F.max("_old").alias("_old")
         )
-        hooked = labels.unionByName(from_neighbours).groupBy("id").agg(F.min("label").alias("label"))
         target = hooked.select(F.col("id").alias("_t"), F.col("label").alias("_tl"))
-        jumped = hooked.join(target, F.col("label.id") == F.col("_t"), "left").select(
-            "id", F.least(F.col("label"), F.coalesce(F.col("_tl"), F.col("label"))).alias("label")
+        jumped = hooked.join(target, F.col("label") == F.col("_t"), "left").select(
+            "id",
+            F.least(F.col("label"), F.coalesce(F.col("_tl"), F.col("label"))).alias("label"),
+            "_old",
         )
         jumped = cut_lineage(jumped)
-        changed = (
-            jumped.join(labels.withColumnRenamed("label", "_old"), "id")
-            .where(F.col("label") != F.col("_old"))
-            .limit(1)
-            .count()
-        )
-        labels = jumped
-        if changed == 0:
+        labels = jumped.select("id", "label")
+        if jumped.where(F.col("label") != F.col("_old")).limit(1).count() == 0:
             return labels
     raise RuntimeError(f"components did not converge in {MAX_ROUNDS} rounds")

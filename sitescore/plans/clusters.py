@@ -7,12 +7,13 @@ merging them before scoring keeps one place from counting twice.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sitescore.operators.components import connected_components
 from sitescore.operators.spatial import within_miles
 from sitescore.profiles import BOX_MILES
+from sitescore.session import cut_lineage
 from sitescore.sources import Exports, chi_sites_with_points, sf_sites_with_points
 
 
@@ -30,29 +31,28 @@ def chi_rack_proximity_clusters(spark: SparkSession, data_dir: str) -> DataFrame
     """Each CHI rack with a point, its cluster (least site_id) and cluster size."""
     racks = chi_sites_with_points(Exports(spark, data_dir).chi_racks)
     nodes = racks.select(F.col("site_id").alias("id"), "lat", "lon")
-    labels = connected_components(
-        nodes.select("id", F.struct(F.col("id").alias("id")).alias("rank")), proximity_edges(nodes)
+    labels = connected_components(nodes.select("id"), proximity_edges(nodes))
+    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
+    return labels.join(sizes, "label").select(
+        F.col("id").alias("site_id"), F.col("label").alias("cluster_id"), "size"
     )
-    out = labels.select("id", F.col("label.id").alias("cluster_id"))
-    sizes = out.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("size"))
-    return out.join(sizes, "cluster_id").select(F.col("id").alias("site_id"), "cluster_id", "size")
 
 
 def sf_rack_proximity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct SF rack (key and point), the least key in its cluster and
-    the cluster's size in distinct racks."""
+    the cluster's size in distinct racks.
+
+    Racks are numbered in (address, name, lat, lon) order, so the least
+    number in a component is its least key; the rack table is small and
+    bounded, and the numbering is stored before use.
+    """
     racks = sf_sites_with_points(Exports(spark, data_dir).sf_racks).select("address", "name", "lat", "lon").distinct()
-    nodes = racks.withColumn("id", F.xxhash64("address", "name", "lat", "lon"))
-    ranks = nodes.select("id", F.struct("address", "name", "lat", "lon", "id").alias("rank"))
-    labels = connected_components(ranks, proximity_edges(nodes.select("id", "lat", "lon")))
-    sizes = labels.groupBy(F.col("label.id").alias("_cid")).agg(F.count(F.lit(1)).alias("size"))
-    out = labels.join(nodes, "id").join(sizes, F.col("label.id") == F.col("_cid"))
-    return out.select(
-        "address",
-        "name",
-        "lat",
-        "lon",
-        F.col("label.address").alias("cluster_address"),
-        F.col("label.name").alias("cluster_name"),
-        "size",
+    in_key_order = Window.orderBy("address", "name", "lat", "lon")
+    nodes = cut_lineage(racks.withColumn("id", (F.row_number().over(in_key_order) - 1).cast("long")))
+    labels = connected_components(nodes.select("id"), proximity_edges(nodes.select("id", "lat", "lon")))
+    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
+    heads = nodes.select(
+        F.col("id").alias("label"), F.col("address").alias("cluster_address"), F.col("name").alias("cluster_name")
     )
+    out = labels.join(nodes, "id").join(sizes, "label").join(heads, "label")
+    return out.select("address", "name", "lat", "lon", "cluster_address", "cluster_name", "size")
