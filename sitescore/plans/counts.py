@@ -123,3 +123,16 @@ def chi_rack_crime_counts_by_year(spark: SparkSession, data_dir: str) -> DataFra
     """Per CHI rack (5+ installs) and year, nearby thefts, robberies and
     motor vehicle thefts from well-formed lines, any year."""
     return chi_counts(Exports(spark, data_dir), F.col("capacity") >= 5, by_year=True)
+
+
+def sf_rack_theft_seasonality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per SF rack key (3+ spaces) and calendar month, nearby larcenies over
+    all years with a real date, to show in which months a rack is most at risk."""
+    exports = Exports(spark, data_dir)
+    sites = sf_racks_with_capacity(exports.sf_racks, F.col("capacity") >= 3)
+    incidents = typed_sf_crimes(exports.sf_crimes).where(
+        (F.col("category") == SF.larceny) & F.col("incident_date").isNotNull()
+        & F.col("lat").isNotNull() & F.col("lon").isNotNull()
+    ).withColumn("month", F.month("incident_date"))
+    counts = count_near_sites(sites, incidents, SF, by=["month"])
+    return counts.select("address", "name", "month", "larceny")

@@ -135,3 +135,15 @@ FROM chi_racks_typed s JOIN dated i ON {IN_BOX}
 WHERE s.lat IS NOT NULL AND s.lon IS NOT NULL AND s.capacity >= 5
 GROUP BY s.site_id, s.address, i.year
 """
+
+SF_RACK_THEFT_SEASONALITY = f"""
+WITH {SF_RACKS_TYPED}, {SF_CRIMES_TYPED},
+thefts AS (
+  SELECT *, CAST(month(incident_date) AS INTEGER) AS month FROM sf_incidents
+  WHERE incident_date IS NOT NULL AND category = 'LARCENY/THEFT' AND lat IS NOT NULL AND lon IS NOT NULL
+)
+SELECT s.address, s.name, i.month, CAST(count(*) AS BIGINT) AS larceny
+FROM sf_sites s JOIN thefts i ON {IN_BOX}
+WHERE s.capacity >= 3
+GROUP BY s.address, s.name, i.month
+"""
