@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sitescore.llm.shingles import band_keys, mix, shingle_set, super_minhash
-from sitescore.llm.tables import read_table, stored
+from sitescore.llm.tables import read_table, stored, without_ids
 from sitescore.operators.components import connected_components
 
 SLOTS = 200
@@ -59,7 +59,7 @@ def _sketches(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def find_links(ids: np.ndarray, sets: list[np.ndarray], min_percent: int = MIN_PERCENT) -> list[tuple[int, int]]:
-    """A spanning forest of the graph that links sets with enough in common.
+    """Links from the least id of every group of similar sets to its other members.
 
     From each text not yet reached, the walk expands one text at a time: an
     inverted index of the shingles gives its overlap with all others at once.
@@ -74,7 +74,7 @@ def find_links(ids: np.ndarray, sets: list[np.ndarray], min_percent: int = MIN_P
         if not waiting[seed]:
             continue
         waiting[seed] = False
-        reached = [seed]
+        reached, group = [seed], [int(ids[seed])]
         while reached and waiting.any():
             at = reached.pop()
             first = np.searchsorted(shingles, sets[at])
@@ -85,7 +85,9 @@ def find_links(ids: np.ndarray, sets: list[np.ndarray], min_percent: int = MIN_P
             found = np.flatnonzero(waiting & (100 * common >= min_percent * (sizes + sizes[at] - common)))
             waiting[found] = False
             reached.extend(found.tolist())
-            links.extend((int(ids[at]), int(ids[i])) for i in found)
+            group.extend(ids[found].tolist())
+        least = min(group)
+        links.extend((least, member) for member in group if member != least)
     return links
 
 
@@ -150,7 +152,7 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     links = stored(
         placed.join(texts, "doc_id").select(*keys, "doc_id", "text")
         .repartition(*keys).sortWithinPartitions(*keys)
-        .mapInPandas(_search_buckets, "src long, dst long"),
+        .mapInPandas(_search_buckets, "src long, dst long").distinct(),
         "links",
     )
     ends = links.select(F.col("src").alias("id")).union(links.select(F.col("dst").alias("id"))).distinct()
@@ -173,5 +175,4 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
     """``docs`` with one document of each near-duplicate group."""
-    gone = near_duplicate_groups(docs).where("NOT kept").select("doc_id")
-    return docs.join(gone, "doc_id", "left_anti").select(*docs.columns)
+    return without_ids(docs, near_duplicate_groups(docs).where("NOT kept"))

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -45,3 +46,24 @@ def in_chunks(texts: list[str], most: int) -> Iterator[list[int]]:
         size += len(text)
     if chunk:
         yield chunk
+
+
+def keep_rows(docs: DataFrame, make_test: Callable[[], Callable[[list], list[bool]]]) -> DataFrame:
+    """Rows of ``docs`` whose text passes a test; no column is touched and nothing is shuffled.
+
+    ``make_test`` is called once in each task and returns the test of a list of texts.
+    """
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        test = make_test()
+        for batch in batches:
+            yield batch.filter(pa.array(test(batch.column("text").to_pylist()), type=pa.bool_()))
+
+    return docs.mapInArrow(keep, docs.schema)
+
+
+def without_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """Rows of ``docs`` whose doc_id is not among ``ids``, which are sent to all tasks if they take under 32 MB."""
+    ids = stored(ids.select("doc_id"), "dropped-ids")
+    small = ids.count() <= 2_000_000
+    return docs.join(F.broadcast(ids) if small else ids, "doc_id", "left_anti").select(*docs.columns)
