@@ -13,7 +13,8 @@ NON_ASCII = r"[^\x00-\x7F]"
 
 # One CSV field followed by its separator: a double-quoted field (a doubled
 # quote inside stands for one quote) or an unquoted run without commas.
-CSV_FIELD = r'("(?:[^"]|"")*"|[^,]*),'
+# The possessive quantifiers keep the match from recursing, whatever the length.
+CSV_FIELD = r'("[^"]*+(?:""[^"]*+)*+"|[^,]*),'
 
 
 def _ascii_only(c: Column) -> Column:
