@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from sitescore.functions import search_box_columns
 from sitescore.operators.counting import box_pairs, count_near_sites, recent_incidents
 from sitescore.profiles import CHI, SF
-from sitescore.session import output_path
+from sitescore.session import run_path
 from sitescore.sources import Exports, chi_incidents, sf_sites_with_points, typed_chi_racks, typed_sf_crimes
 from sitescore.sources.sinks import read_counts_csv, write_counts_csv
 
@@ -63,7 +63,7 @@ def sf_rack_crime_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """SF counting job as coded: racks with over 100 spaces, 0.1-mile box,
     recent larcenies, robberies and vehicle thefts; written as headerless CSV."""
     counts = sf_counts(Exports(spark, data_dir), F.col("capacity") > 100)
-    path = output_path(spark, "sf_rack_crime_counts_csv")
+    path = run_path(spark, "sf_rack_crime_counts_csv")
     write_counts_csv(counts, path)
     return read_counts_csv(spark, path, SF_COUNTS_SCHEMA)
 
@@ -72,7 +72,7 @@ def chi_rack_crime_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """CHI counting job as coded: racks with 20 or 21 installs; lines are
     validated before typing; written as headerless CSV."""
     counts = chi_counts(Exports(spark, data_dir), F.col("capacity").between(20, 21))
-    path = output_path(spark, "chi_rack_crime_counts_csv")
+    path = run_path(spark, "chi_rack_crime_counts_csv")
     write_counts_csv(counts, path)
     return read_counts_csv(spark, path, CHI_COUNTS_SCHEMA)
 
@@ -81,7 +81,7 @@ def sf_counts_csv_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts exported as headerless CSV files and loaded back from every
     file of the folder, as the scoring job loads an uploaded counts folder."""
     counts = sf_counts(Exports(spark, data_dir), F.col("capacity") > 100)
-    path = output_path(spark, "sf_counts_roundtrip_csv")
+    path = run_path(spark, "sf_counts_roundtrip_csv")
     write_counts_csv(counts, path)
     return read_counts_csv(spark, path, SF_COUNTS_SCHEMA)
 

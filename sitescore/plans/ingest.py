@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
-from sitescore.session import output_path
+from sitescore.session import run_path
 from sitescore.sources import (
     Exports,
     rejected_chi_lines,
@@ -26,20 +26,20 @@ from sitescore.sources.sinks import replace_parquet
 def sf_ingest_racks(spark: SparkSession, data_dir: str) -> DataFrame:
     """SF racks typed: ASCII-only key text, capacity, point from the location field."""
     racks = typed_sf_racks(Exports(spark, data_dir).sf_racks)
-    return replace_parquet(racks, output_path(spark, "sf_racks_typed"))
+    return replace_parquet(racks, run_path(spark, "sf_racks_typed"))
 
 
 def sf_ingest_crimes(spark: SparkSession, data_dir: str) -> DataFrame:
     """SF incidents typed (dates parsed, coordinates named by meaning,
     ASCII-only text), stored partitioned by year."""
     incidents = typed_sf_crimes(Exports(spark, data_dir).sf_crimes)
-    return replace_parquet(incidents, output_path(spark, "sf_incidents"), partition_by=["year"])
+    return replace_parquet(incidents, run_path(spark, "sf_incidents"), partition_by=["year"])
 
 
 def chi_ingest_racks(spark: SparkSession, data_dir: str) -> DataFrame:
     """CHI racks typed and keyed by rack id."""
     racks = typed_chi_racks(Exports(spark, data_dir).chi_racks)
-    return replace_parquet(racks, output_path(spark, "chi_racks_typed"))
+    return replace_parquet(racks, run_path(spark, "chi_racks_typed"))
 
 
 def chi_ingest_crimes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,8 +47,8 @@ def chi_ingest_crimes(spark: SparkSession, data_dir: str) -> DataFrame:
     the rest (header, wrong width, missing coordinates) go to a quarantine."""
     # Both outputs come from one parse of the lines, kept for the second write.
     split = split_chi_lines(Exports(spark, data_dir).chi_crime_lines).persist(StorageLevel.MEMORY_AND_DISK)
-    replace_parquet(rejected_chi_lines(split), output_path(spark, "chi_rejected_lines"))
-    typed = replace_parquet(typed_chi_incidents(split), output_path(spark, "chi_incidents"))
+    replace_parquet(rejected_chi_lines(split), run_path(spark, "chi_rejected_lines"))
+    typed = replace_parquet(typed_chi_incidents(split), run_path(spark, "chi_incidents"))
     split.unpersist()
     return typed
 
@@ -56,4 +56,4 @@ def chi_ingest_crimes(spark: SparkSession, data_dir: str) -> DataFrame:
 def chi_rejected_crime_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quarantine of CHI lines with the first reason each one fails."""
     split = split_chi_lines(Exports(spark, data_dir).chi_crime_lines)
-    return replace_parquet(rejected_chi_lines(split), output_path(spark, "chi_quarantine"))
+    return replace_parquet(rejected_chi_lines(split), run_path(spark, "chi_quarantine"))

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from sitescore.operators.counting import count_near_sites, recent_incidents
 from sitescore.operators.scoring import score_counts
 from sitescore.profiles import CHI, SF
-from sitescore.session import output_path
+from sitescore.session import run_path
 from sitescore.sources import (
     Exports,
     rejected_chi_lines,
@@ -45,15 +45,15 @@ def full_data_setup(spark: SparkSession, data_dir: str) -> DataFrame:
         written.append((name, df))
         return df
 
-    sf_racks = keep("sf_racks_typed", replace_parquet(typed_sf_racks(exports.sf_racks), output_path(spark, "setup/sf_racks_typed")))
+    sf_racks = keep("sf_racks_typed", replace_parquet(typed_sf_racks(exports.sf_racks), run_path(spark, "setup/sf_racks_typed")))
     sf_incidents = keep(
         "sf_incidents",
-        replace_parquet(typed_sf_crimes(exports.sf_crimes), output_path(spark, "setup/sf_incidents"), partition_by=["year"]),
+        replace_parquet(typed_sf_crimes(exports.sf_crimes), run_path(spark, "setup/sf_incidents"), partition_by=["year"]),
     )
-    chi_racks = keep("chi_racks_typed", replace_parquet(typed_chi_racks(exports.chi_racks), output_path(spark, "setup/chi_racks_typed")))
+    chi_racks = keep("chi_racks_typed", replace_parquet(typed_chi_racks(exports.chi_racks), run_path(spark, "setup/chi_racks_typed")))
     split = split_chi_lines(exports.chi_crime_lines).persist(StorageLevel.MEMORY_AND_DISK)
-    keep("chi_rejected_lines", replace_parquet(rejected_chi_lines(split), output_path(spark, "setup/chi_rejected_lines")))
-    chi_incidents = keep("chi_incidents", replace_parquet(typed_chi_incidents(split), output_path(spark, "setup/chi_incidents")))
+    keep("chi_rejected_lines", replace_parquet(rejected_chi_lines(split), run_path(spark, "setup/chi_rejected_lines")))
+    chi_incidents = keep("chi_incidents", replace_parquet(typed_chi_incidents(split), run_path(spark, "setup/chi_incidents")))
     split.unpersist()
 
     # A date after 2013-01-01 lies in 2013 or later: the year bound prunes

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sitescore.session import output_path
+from sitescore.session import run_path
 
 CSV_OPTIONS = {
     "header": "false",
@@ -45,25 +45,31 @@ CSV_READ_OPTIONS = {
 def replace_table(df: DataFrame, name: str) -> DataFrame:
     """Store ``df`` as the table ``name``, replacing the earlier one, and read it back.
 
-    The rows are written as Parquet under the output folder and the catalog
-    names them as an external table, so a later run (in this session or a
-    new one) overwrites the files and re-points the name.
+    Every run writes a folder of its own under the output folder, and the
+    catalog's external table is pointed at it once all rows are written. So
+    a failed run leaves the earlier table, and results that an earlier run
+    returned stay readable.
     """
     spark = df.sparkSession
-    path = output_path(spark, f"tables/{name}")
-    df.write.mode("overwrite").parquet(path)
+    path = run_path(spark, f"tables/{name}")
+    df.write.parquet(path)
     spark.sql(f"DROP TABLE IF EXISTS {name}")
     spark.catalog.createTable(name, path=path, source="parquet")
-    return spark.read.parquet(path).select(*df.columns)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def replace_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Write ``df`` as Parquet at ``path``, replacing it, and read it back."""
-    writer = df.write.mode("overwrite")
+    """Write ``df`` as Parquet at ``path``, replacing it, and read it back.
+
+    Rows of a partition are brought together first, in pieces of even size,
+    so that a partition gets a few files rather than one from every task.
+    """
+    rows = df.hint("rebalance", *partition_by) if partition_by else df
+    writer = rows.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    return df.sparkSession.read.parquet(path).select(*df.columns)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
 def write_counts_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
