@@ -17,8 +17,6 @@ from pyspark.sql import functions as F
 
 from sitescore.session import cut_lineage
 
-MAX_ROUNDS = 200
-
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Least node id of each node's component.
@@ -30,7 +28,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     links = cut_lineage(links.where(F.col("src") != F.col("dst")).distinct())
     labels = cut_lineage(nodes.select("id", F.col("id").alias("label")))
 
-    for _ in range(MAX_ROUNDS):
+    while True:
         from_neighbours = links.join(labels.withColumnRenamed("id", "src"), "src").select(
             F.col("dst").alias("id"), "label", F.lit(None).cast("long").alias("_old")
         )
@@ -48,4 +46,3 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
         labels = jumped.select("id", "label")
         if jumped.where(F.col("label") != F.col("_old")).limit(1).count() == 0:
             return labels
-    raise RuntimeError(f"components did not converge in {MAX_ROUNDS} rounds")

@@ -24,6 +24,8 @@ def distinct_count(df: DataFrame, keys: list[str], value: str, alias: str, exact
     """Per group of ``keys``: the number of distinct non-null ``value``s,
     estimated, and exact wherever the estimate is under ``exact_below``."""
     est = df.groupBy(*keys).agg(F.approx_count_distinct(value, SKETCH_RSD).alias("_est"))
+    if not exact_below:
+        return est.withColumnRenamed("_est", alias)
     small = est.where(F.col("_est") < exact_below).select(*[F.col(k).alias(f"_k_{k}") for k in keys])
     cond = reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(f"_k_{k}")) for k in keys])
     exact = (

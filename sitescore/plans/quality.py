@@ -206,4 +206,4 @@ def sf_block_heavy_hitters_approx(spark: SparkSession, data_dir: str) -> DataFra
 def chi_distinct_blocks_by_year_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate distinct CHI blocks with an incident, per year."""
     valid = chi_incidents(Exports(spark, data_dir).chi_crime_lines)
-    return distinct_count(valid, ["year"], "block", "blocks")
+    return distinct_count(valid, ["year"], "block", "blocks", exact_below=0)
