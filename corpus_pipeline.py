@@ -20,11 +20,11 @@ from sitescore.llm.language import keep_identified
 from sitescore.llm.near_duplicates import drop_near_duplicates
 from sitescore.llm.packing import pack_documents
 from sitescore.llm.tables import is_held_out, read_table, stored
-from sitescore.llm.toxicity import drop_toxic, labelled_texts
+from sitescore.llm.toxicity import drop_toxic, learnable_labels
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    return drop_toxic(docs, labelled_texts(docs, read_table(spark, data_dir, "labels")))
+    return drop_toxic(docs, learnable_labels(read_table(spark, data_dir, "labels")))
 
 
 def with_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -11,6 +11,8 @@ and in the best of them, goes into a logistic curve fitted to the labels.
 
 from __future__ import annotations
 
+import re
+from collections import Counter
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -19,20 +21,24 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sitescore.llm.tables import is_held_out, read_table, stored
+from sitescore.llm.tables import is_held_out, keep_rows, read_table, stored
 
-#: Labelled documents of each kind to learn from, about.
-DOCS_PER_LABEL = 3000
-WINDOW_WORDS = 8
+#: Labelled documents to learn from, about: ordinary and toxic ones.
+DOCS_PER_LABEL = (10000, 3000)
+WINDOW_WORDS = 6
 PART = 5
+#: Shorter repeats are left to chance.
+MIN_MATCH = 5
+_WORD = re.compile(r"[^\s.,;:!?]+")
 DICTIONARY_BYTES = 4000
-_FEATURES = ["mean", "hits", "strong"]
+#: How many times as often toxic documents must have a word part for it to mark them.
+MARK_RATIO = 5
 
 
 def _compressor(dictionary: bytes) -> zstandard.ZstdCompressor:
     data = zstandard.ZstdCompressionDict(dictionary, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
     parameters = zstandard.ZstdCompressionParameters.from_level(
-        7, source_size=200, dict_size=len(dictionary), min_match=PART,
+        7, source_size=200, dict_size=len(dictionary), min_match=MIN_MATCH,
         write_content_size=False, write_checksum=False, write_dict_id=False,
     )
     data.precompute_compress(compression_params=parameters)
@@ -46,34 +52,47 @@ def _savings(text: str | None, ordinary: Callable, toxic: Callable) -> np.ndarra
     return np.array([len(ordinary(w)) - len(toxic(w)) for w in windows] or [0])
 
 
-def _measure(dictionaries: tuple[bytes, bytes], keep: list[str]) -> Callable:
-    def measure(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        ordinary, toxic = (_compressor(d).compress for d in dictionaries)
-        for frame in frames:
-            saved = [_savings(text, ordinary, toxic) for text in frame["text"]]
-            values = [(s.mean(), (s >= 1).mean(), (s >= 3).mean()) for s in saved]
-            yield pd.concat([frame[keep].reset_index(drop=True), pd.DataFrame(values, columns=_FEATURES, dtype=float)], axis=1)
+def _features(dictionaries: tuple[bytes, bytes]) -> Callable[[list], np.ndarray]:
+    """Mean saving, share of windows with any and share with a large one, of every text."""
+    ordinary, toxic = (_compressor(d).compress for d in dictionaries)
+
+    def measure(texts: list[str | None]) -> np.ndarray:
+        saved = [_savings(text, ordinary, toxic) for text in texts]
+        return np.array([(s.mean(), (s >= 1).mean(), (s >= 3).mean()) for s in saved], dtype=float).reshape(-1, 3)
 
     return measure
 
 
+def _count_words_and_parts(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """In how many toxic and ordinary documents each word, and each part of a word, occurs."""
+    for frame in frames:
+        counts = {(is_word, toxic): Counter() for is_word in (True, False) for toxic in (0, 1)}
+        for text, toxic in zip(frame["text"], frame["toxic"]):
+            words = {f" {word} " for word in _WORD.findall(text.lower()) if len(word) <= 40}
+            counts[True, toxic].update(words)
+            counts[False, toxic].update({w[i : i + PART] for w in words for i in range(max(1, len(w) - PART + 1))})
+        for is_word in (True, False):
+            ordinary, toxic = counts[is_word, 0], counts[is_word, 1]
+            items = list(ordinary.keys() | toxic.keys())
+            yield pd.DataFrame({
+                "item": items, "is_word": is_word, "toxic": [toxic[i] for i in items], "ordinary": [ordinary[i] for i in items]
+            })
+
+
 def train_dictionaries(sample: DataFrame) -> tuple[bytes, bytes]:
     """The ordinary and the toxic dictionary from rows of ``text`` and ``toxic`` (0 or 1)."""
     totals = {r["toxic"]: r["count"] for r in sample.groupBy("toxic").count().collect()}
     n_ordinary, n_toxic = totals.get(0, 0), totals.get(1, 0)
-    words = (
-        sample.select("toxic", F.explode(F.array_distinct(F.split(F.lower("text"), r"[\s.,;:!?]+"))).alias("word"))
-        .groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("ordinary"))
-        .where("length(word) BETWEEN 1 AND 40")
-    )
-    words = stored(words.withColumn("word", F.concat(F.lit(" "), "word", F.lit(" "))), "word-counts")
-    part = F.explode(F.expr(f"transform(sequence(1, greatest(length(word) - {PART - 1}, 1)), i -> substring(word, i, {PART}))"))
-    parts = words.select("toxic", "ordinary", part.alias("part")).groupBy("part").agg(
-        F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary")
+    counts = stored(
+        sample.mapInPandas(_count_words_and_parts, "item string, is_word boolean, toxic long, ordinary long")
+        .groupBy("item", "is_word").agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary")),
+        "word-counts",
     )
-    # at least ten times as frequent in toxic documents, and in enough of them not to be chance
+    words = counts.where("is_word").withColumnRenamed("item", "word")
+    parts = counts.where("NOT is_word").withColumnRenamed("item", "part")
+    # much more frequent in toxic documents, and in enough of them not to be chance
     marks = parts.where(F.col("toxic") >= max(4, n_toxic // 60)).where(
-        F.col("toxic") * max(n_ordinary, 1) >= 10 * (F.col("ordinary") + 1) * max(n_toxic, 1)
+        F.col("toxic") * max(n_ordinary, 1) >= MARK_RATIO * (F.col("ordinary") + 1) * max(n_toxic, 1)
     )
     marks = {r["part"] for r in marks.orderBy(F.desc("toxic"), "part").limit(4 * DICTIONARY_BYTES).collect()}
     marked = words.where("toxic > 0 AND toxic > ordinary").orderBy(F.desc("toxic"), "word").limit(4 * DICTIONARY_BYTES)
@@ -104,55 +123,78 @@ def fit_logistic(features: np.ndarray, labels: np.ndarray, weights: np.ndarray)
     return beta, scale
 
 
-def score_toxicity(docs: DataFrame, training: DataFrame) -> DataFrame:
+def _learn(docs: DataFrame, labels: DataFrame) -> Callable[[], Callable[[list], np.ndarray]]:
+    """A function that each task calls once to get the scorer of a list of texts."""
+    labels = labels.where("doc_id IS NOT NULL AND toxic IN (0, 1)").select("doc_id", F.col("toxic").cast("int").alias("toxic")).distinct()
+    totals = {r["toxic"]: r["count"] for r in labels.groupBy("toxic").count().collect()}
+    if len(totals) < 2:
+        return lambda: lambda texts: np.zeros(len(texts))
+    drawn = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000))
+    share = {label: min(1.0, DOCS_PER_LABEL[label] / n) for label, n in totals.items()}
+    wanted = labels.where(drawn < F.when(F.col("toxic") == 1, int(1e6 * share[1])).otherwise(int(1e6 * share[0])))
+    # about DOCS_PER_LABEL ids of each kind, whatever the number of labels
+    sample = docs.where("text IS NOT NULL").select("doc_id", "text").join(F.broadcast(wanted), "doc_id")
+    sample = stored(sample.select("text", "toxic").distinct(), "toxicity-sample")
+
+    dictionaries = train_dictionaries(sample)
+
+    def measure(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        features = _features(dictionaries)
+        for frame in frames:
+            yield pd.DataFrame(features(frame["text"].tolist()), columns=["a", "b", "c"]).assign(toxic=frame["toxic"].to_numpy())
+
+    measured = sample.mapInPandas(measure, "a double, b double, c double, toxic int").toPandas()
+    toxic = measured["toxic"].to_numpy(dtype=float)
+    weights = np.where(toxic == 1, 1 / share[1], 1 / share[0])
+    beta, scale = fit_logistic(measured[["a", "b", "c"]].to_numpy(), toxic, weights)
+
+    def scorer() -> Callable[[list], np.ndarray]:
+        features = _features(dictionaries)
+        return lambda texts: 1 / (1 + np.exp(-np.clip(beta[0] + features(texts) / scale @ beta[1:], -30, 30)))
+
+    return scorer
+
+
+def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """How likely each document's whole text is toxic.
 
-    training has ``text`` and ``toxic`` (0 or 1); rows with a null in either
-    teach nothing, and about ``DOCS_PER_LABEL`` of each kind are drawn by
-    their text's hash. docs needs ``doc_id`` and ``text``. Returns one row per
-    input row: ``doc_id``, ``score`` (0 to 1) and ``predicted`` (1 from 0.5
-    on). A null or empty text has no window that saves anything and scores
-    accordingly; without training texts of both kinds every score is 0.
+    docs needs ``doc_id`` and ``text``; labels has ``doc_id`` and ``toxic`` (0
+    or 1) of some of them, and about ``DOCS_PER_LABEL`` of each kind are
+    learned from. Labels that are null or of unknown documents, and null
+    texts, teach nothing. Returns one row per input row: ``doc_id``, ``score``
+    (0 to 1) and ``predicted`` (1 from 0.5 on). A null or empty text has no
+    window that saves anything and scores accordingly; without labels of both
+    kinds every score is 0.
     """
+    scorer = _learn(docs, labels)
+
+    def score(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        scores = scorer()
+        for frame in frames:
+            yield pd.DataFrame({"doc_id": frame["doc_id"], "score": scores(frame["text"].tolist())})
+
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    known = training.where("text IS NOT NULL AND toxic IN (0, 1)").select("text", F.col("toxic").cast("int").alias("toxic"))
-    totals = {r["toxic"]: r["count"] for r in known.groupBy("toxic").count().collect()}
-    if len(totals) < 2:
-        return rows.select("doc_id", F.lit(0.0).alias("score"), F.lit(0).alias("predicted"))
-    drawn = F.pmod(F.xxhash64("text"), F.lit(1_000_000))
-    share = {label: min(1.0, DOCS_PER_LABEL / n) for label, n in totals.items()}
-    wanted = drawn < F.when(F.col("toxic") == 1, int(1e6 * share[1])).otherwise(int(1e6 * share[0]))
-    sample = stored(known.where(wanted).distinct(), "toxicity-sample")
+    return rows.mapInPandas(score, "doc_id long, score double").withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
-    dictionaries = train_dictionaries(sample)
-    types = ", ".join(f"{name} double" for name in _FEATURES)
-    measured = sample.mapInPandas(_measure(dictionaries, ["toxic"]), f"toxic int, {types}").toPandas()
-    labels = measured["toxic"].to_numpy(dtype=float)
-    weights = np.where(labels == 1, 1 / share[1], 1 / share[0])
-    beta, scale = fit_logistic(measured[_FEATURES].to_numpy(), labels, weights)
 
-    scored = rows.mapInPandas(_measure(dictionaries, ["doc_id"]), f"doc_id long, {types}")
-    power = F.lit(float(beta[0]))
-    for name, b, s in zip(_FEATURES, beta[1:], scale):
-        power = power + F.lit(float(b / s)) * F.col(name)
-    score = 1 / (1 + F.exp(-F.greatest(F.lit(-30.0), F.least(F.lit(30.0), power))))
-    return scored.select("doc_id", score.alias("score")).withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+def drop_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """``docs`` without those predicted to be toxic."""
+    scorer = _learn(docs, labels)
+
+    def make_test() -> Callable[[list], list[bool]]:
+        scores = scorer()
+        return lambda texts: (scores(texts) < 0.5).tolist()
+
+    return keep_rows(docs, make_test)
 
 
-def labelled_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Texts with their toxic label, without those held out."""
-    known = labels.where(~is_held_out(F.col("doc_id"))).select("doc_id", "toxic")
-    return docs.select("doc_id", "text").join(known, "doc_id").select("text", "toxic")
+def learnable_labels(labels: DataFrame) -> DataFrame:
+    """Labels of the documents that are not held out."""
+    return labels.where(~is_held_out(F.col("doc_id")))
 
 
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """A toxicity score for every document, learned from the labels that are not held out."""
-    docs = read_table(spark, data_dir, "documents")
-    scored = score_toxicity(docs, labelled_texts(docs, read_table(spark, data_dir, "labels")))
+    labels = learnable_labels(read_table(spark, data_dir, "labels"))
+    scored = score_toxicity(read_table(spark, data_dir, "documents"), labels)
     return scored.select("doc_id", is_held_out(F.col("doc_id")).alias("held_out"), "score", "predicted")
-
-
-def drop_toxic(docs: DataFrame, training: DataFrame) -> DataFrame:
-    """``docs`` without those predicted to be toxic."""
-    toxic = score_toxicity(docs, training).where("predicted = 1").select("doc_id")
-    return docs.join(toxic, "doc_id", "left_anti").select(*docs.columns)
