@@ -17,6 +17,7 @@ from __future__ import annotations
 import base64
 import os
 import re
+import struct
 import zlib
 from collections import Counter
 from collections.abc import Callable, Iterator
@@ -36,15 +37,16 @@ END_OF_TEXT = 2
 REMEMBERED_WORDS = 700_000
 
 _SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-_BETWEEN_WORDS = re.compile(r"(?<=\S) (?=\S)")
+#: White space with the visible characters after it. The vocabulary doesn't take \x1c to \x1f for white space.
+_WORD = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|\s+")
 _PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids_crc32 long, nth long"
 
 
 class TokenIds(dict):
     """Token ids of texts, as little-endian unsigned 32-bit integers in bytes.
 
-    A space between two visible characters always begins a token, so a text
-    is encoded word by word and the ids of each word are remembered.
+    No token runs from a visible character into white space, so a text is
+    encoded word by word and the ids of each word are remembered.
     """
 
     def __init__(self, folder: str):
@@ -56,20 +58,20 @@ class TokenIds(dict):
         self._special = [t.content for t in self._tokenizer.get_added_tokens_decoder().values()]
 
     def _ids(self, text: str) -> bytes:
-        return b"".join([i.to_bytes(4, "little") for i in self._encoding.encode_ordinary(text)])
+        ids = self._encoding.encode_ordinary(text)
+        return struct.pack(f"<{len(ids)}I", *ids)
 
     def __missing__(self, word: str) -> bytes:
         if len(self) >= REMEMBERED_WORDS:
             self.clear()
-        ids = self[word] = self._ids(" " + word)
+        ids = self[word] = self._ids(word)
         return ids
 
     def encode(self, text: str) -> bytes:
         if any(token in text for token in self._special):
             found = self._tokenizer.encode(text, add_special_tokens=False).ids
-            return b"".join([i.to_bytes(4, "little") for i in found])
-        first, *words = _BETWEEN_WORDS.split(text)
-        return self._ids(first) + b"".join(map(self.__getitem__, words))
+            return struct.pack(f"<{len(found)}I", *found)
+        return b"".join(map(self.__getitem__, _WORD.findall(text)))
 
 
 def _pieces(folder: str, capacity: int, last: int, with_ids: bool) -> Callable:
