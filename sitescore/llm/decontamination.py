@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sitescore.llm.tables import in_chunks, read_table
+from sitescore.llm.tables import in_chunks, keep_rows, read_table
 
 GRAM = 10
 #: Edits allowed per byte of a passage.
@@ -195,5 +195,20 @@ def benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``docs`` without those that hold a benchmark passage."""
-    found = find_passages(docs, benchmark).select("doc_id").distinct()
-    return docs.join(found, "doc_id", "left_anti").select(*docs.columns)
+    for block in _blocks(benchmark):
+        docs = keep_rows(docs, _clean_test(block))
+    return docs
+
+
+def _clean_test(passages: list[tuple[int, str]]) -> Callable:
+    def make_test() -> Callable[[list], list[bool]]:
+        index = PassageIndex(passages)
+
+        def clean(texts: list[str | None]) -> list[bool]:
+            texts = [t or "" for t in texts]
+            found = {chunk[number] for chunk in in_chunks(texts, _CHUNK) for number, *_ in index.find([texts[i] for i in chunk])}
+            return [i not in found for i in range(len(texts))]
+
+        return clean
+
+    return make_test

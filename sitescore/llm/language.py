@@ -20,7 +20,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sitescore.llm.tables import in_chunks, is_held_out, read_table, stored
+from sitescore.llm.tables import in_chunks, is_held_out, keep_rows, read_table, stored
 
 ORDER = 3
 SYMBOLS = 40
@@ -87,30 +87,49 @@ def code_lengths(codes: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return shorter.reshape(-1)
 
 
-def _score(languages: list[str], high: list[int], trees: list[tuple[np.ndarray, np.ndarray]]) -> Callable:
-    def score(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        symbols = _symbols(high)
-        costs = np.stack([code_lengths(*tree) for tree in trees], axis=1) if trees else None
-        for frame in frames:
-            texts = frame["text"].tolist()
-            readable = [i for i, t in enumerate(texts) if t and costs is not None and any(map(str.isalpha, t))]
-            best, share = np.full(len(texts), -1), np.zeros(len(texts))
-            for chunk in in_chunks([texts[i] for i in readable], _CHUNK):
-                at = [readable[i] for i in chunk]
-                code, starts, ends = _contexts([texts[i] for i in at], symbols)
-                bits = np.stack([
-                    sum(costs[code[k : min(k + _CHUNK, b)]].sum(axis=0, dtype=np.float64) for k in range(a, b, _CHUNK))
-                    for a, b in zip(starts, ends)
-                ])
-                best[at] = bits.argmin(axis=1)
-                share[at] = 1 / np.exp2(np.maximum(bits.min(axis=1, keepdims=True) - bits, -1000)).sum(axis=1)
-            yield pd.DataFrame({
-                "doc_id": frame["doc_id"], "lang_pred": [languages[k] if k >= 0 else UNKNOWN for k in best], "score": share
-            })
+def _scorer(languages: list[str], high: list[int], trees: list[tuple[np.ndarray, np.ndarray]]) -> Callable:
+    """Gives the number of each text's best language, -1 if it has none, and that language's share."""
+    symbols = _symbols(high)
+    costs = np.stack([code_lengths(*tree) for tree in trees], axis=1) if trees else None
+
+    def score(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+        readable = [i for i, t in enumerate(texts) if t and costs is not None and any(map(str.isalpha, t))]
+        best, share = np.full(len(texts), -1), np.zeros(len(texts))
+        for chunk in in_chunks([texts[i] for i in readable], _CHUNK):
+            at = [readable[i] for i in chunk]
+            code, starts, ends = _contexts([texts[i] for i in at], symbols)
+            bits = np.stack([
+                sum(costs[code[k : min(k + _CHUNK, b)]].sum(axis=0, dtype=np.float64) for k in range(a, b, _CHUNK))
+                for a, b in zip(starts, ends)
+            ])
+            best[at] = bits.argmin(axis=1)
+            share[at] = 1 / np.exp2(np.maximum(bits.min(axis=1, keepdims=True) - bits, -1000)).sum(axis=1)
+        return best, share
 
     return score
 
 
+def _learn(training: DataFrame) -> tuple[list[str], Callable[[], Callable]]:
+    """The languages, and a function that each task calls once to get the scorer."""
+    known = training.where("lang IS NOT NULL AND text IS NOT NULL").select("lang", "text")
+    counts = {r["lang"]: r["count"] for r in known.groupBy("lang").count().collect()}
+    languages = sorted(counts)
+    if not languages:
+        return [], lambda: _scorer([], [], [])
+    drawn = F.pmod(F.xxhash64("text"), F.lit(1_000_000))
+    wanted = F.lit(False)
+    for name in languages:
+        wanted = wanted | (F.col("lang") == name) & (drawn < int(1e6 * min(1.0, DOCS_PER_LANGUAGE / counts[name])) + 1)
+    sample = stored(known.where(wanted).distinct(), "language-sample")
+    high = _frequent_high_bytes(sample)
+    table = (
+        sample.mapInPandas(_count(high), "lang string, code long, n long")
+        .groupBy("lang", "code").agg(F.sum("n").alias("n")).toPandas()
+    )
+    trees = [(part["code"].to_numpy(), part["n"].to_numpy()) for part in (table[table["lang"] == x] for x in languages)]
+    return languages, lambda: _scorer(languages, high, trees)
+
+
 def identify_language(docs: DataFrame, training: DataFrame) -> DataFrame:
     """The language of every document's whole text.
 
@@ -123,25 +142,17 @@ def identify_language(docs: DataFrame, training: DataFrame) -> DataFrame:
     languages give the text, 0 for ``und``. Equal code lengths go to the name
     that sorts first.
     """
-    known = training.where("lang IS NOT NULL AND text IS NOT NULL").select("lang", "text")
-    counts = {r["lang"]: r["count"] for r in known.groupBy("lang").count().collect()}
-    languages = sorted(counts)
-    drawn = F.pmod(F.xxhash64("text"), F.lit(1_000_000))
-    wanted = [(F.col("lang") == name) & (drawn < int(1e6 * DOCS_PER_LANGUAGE / counts[name])) for name in languages]
-    high, trees = [], []
-    if languages:
-        anyone = wanted[0]
-        for condition in wanted[1:]:
-            anyone = anyone | condition
-        sample = stored(known.where(anyone).distinct(), "language-sample")
-        high = _frequent_high_bytes(sample)
-        table = (
-            sample.mapInPandas(_count(high), "lang string, code long, n long")
-            .groupBy("lang", "code").agg(F.sum("n").alias("n")).toPandas()
-        )
-        trees = [(part["code"].to_numpy(), part["n"].to_numpy()) for part in (table[table["lang"] == x] for x in languages)]
+    languages, scorer = _learn(training)
+
+    def predict(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        score = scorer()
+        for frame in frames:
+            best, share = score(frame["text"].tolist())
+            names = [languages[i] if i >= 0 else UNKNOWN for i in best]
+            yield pd.DataFrame({"doc_id": frame["doc_id"], "lang_pred": names, "score": share})
+
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    return rows.mapInPandas(_score(languages, high, trees), "doc_id long, lang_pred string, score double")
+    return rows.mapInPandas(predict, "doc_id long, lang_pred string, score double")
 
 
 def _frequent_high_bytes(sample: DataFrame) -> list[int]:
@@ -165,5 +176,10 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def keep_identified(docs: DataFrame, training: DataFrame) -> DataFrame:
     """``docs`` without those whose text has no recognisable language."""
-    found = identify_language(docs, training).where(F.col("lang_pred") == UNKNOWN).select("doc_id")
-    return docs.join(found, "doc_id", "left_anti").select(*docs.columns)
+    _, scorer = _learn(training)
+
+    def make_test() -> Callable[[list], list[bool]]:
+        score = scorer()
+        return lambda texts: (score(texts)[0] >= 0).tolist()
+
+    return keep_rows(docs, make_test)
