@@ -125,7 +125,8 @@ class PassageIndex:
             item_id, passage = self.items[i]
             most, step = int(self.edits[i]), int(self.edits[i]) + 1
             low, high = b * step - longest - most, (b + 2) * step - longest + len(passage) + most
-            number = int(np.searchsorted(starts, max(0, (low + high) // 2), side="right")) - 1
+            # the middle of a passage cut off at the end of the last text lies behind it
+            number = min(len(texts), int(np.searchsorted(starts, max(0, (low + high) // 2), side="right"))) - 1
             low, high = max(low, int(starts[number])) - int(starts[number]), min(high, int(starts[number + 1]) - 1) - int(starts[number])
             match = edit_distance(passage, folded[number][max(0, low) : high], most)
             if match:
