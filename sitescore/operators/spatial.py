@@ -144,6 +144,44 @@ def within_miles(
     )
 
 
+def without_site_within(
+    points: DataFrame,
+    sites: DataFrame,
+    *,
+    point_lat: str,
+    point_lon: str,
+    site_lat: str,
+    site_lon: str,
+    miles: float,
+    same: str,
+    broadcast_limit: int = DEFAULT_BROADCAST_LIMIT,
+) -> DataFrame:
+    """Points with no site of the same ``same`` value within ``miles``.
+
+    The distance is part of an anti-join's condition, so a point is dropped
+    at its first such site and no pairs are made. Points without valid
+    coordinates are kept.
+    """
+    cell_deg = cell_size_for_miles(miles)
+    spots = sites.select(F.col(same).alias("_same"), F.col(site_lat).alias("_lat"), F.col(site_lon).alias("_lon"))
+    cells = _box_cells(circle_boxes(spots.distinct(), "_lat", "_lon", miles), cell_deg)
+    wide = F.col(CELL_LON) == F.lit(WIDE_CELL)
+    stats = cells.agg(F.count(F.lit(1)).alias("n"), F.count_if(wide).alias("wide")).first()
+    if stats["n"] <= broadcast_limit:
+        cells = F.broadcast(cells)
+
+    near = (
+        (F.col(same) == F.col("_same"))
+        & (F.floor(F.col(point_lat) / F.lit(cell_deg)) == F.col(CELL_LAT))
+        & (haversine_miles(point_lat, point_lon, "_lat", "_lon") <= F.lit(miles))
+    )
+    out = points.join(cells, near & (F.floor(F.col(point_lon) / F.lit(cell_deg)) == F.col(CELL_LON)), "left_anti")
+    if stats["wide"]:
+        # boxes around a pole hold every longitude
+        out = out.join(cells, near & wide, "left_anti")
+    return out
+
+
 def round_distance(c: Column | str, digits: int = 6) -> Column:
     """Distances are published to the micro-mile (about 1.6 mm)."""
     return F.round(F.col(c) if isinstance(c, str) else c, digits)
