@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sitescore.profiles import METRICS, RANK_COLUMNS
+from sitescore.session import cut_lineage
 
 ORDERS = ("numeric", "text")
 
@@ -80,13 +81,15 @@ def normalize_score(averaged: DataFrame, top: float = 10.0, by: list[str] | None
     """score = avg_rank * top / max(avg_rank); the best row scores ``top``.
 
     Over the whole table the maximum is one scalar aggregate, fetched once
-    and used as a literal, so no row ever has to meet every other row.
+    and used as a literal, so no row ever has to meet every other row. The
+    ranks are stored first, so that they are not worked out twice.
     Within ``by`` groups the maxima are one row per group, joined back.
     """
     if by:
         best = averaged.groupBy(*by).agg(F.max("avg_rank").alias("_best"))
         out = averaged.join(best, list(by), "inner")
         return out.withColumn("score", F.col("avg_rank") * F.lit(float(top)) / F.col("_best")).drop("_best")
+    averaged = cut_lineage(averaged)
     best = averaged.agg(F.max("avg_rank").alias("m")).first()["m"]
     if best is None:
         return averaged.withColumn("score", F.lit(None).cast("double"))
