@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sitescore.operators.scoring import rank_counts, rank_desc, score_counts
-from sitescore.plans.counts import chi_counts, sf_counts
+from sitescore.plans.counts import chi_counts, sf_counts, sf_counts_keep_empty
+from sitescore.profiles import METRICS
 from sitescore.sources import Exports, typed_chi_racks
 from sitescore.sources.raw import CHI_RACK_COUNTS_SCHEMA, SF_RACK_COUNTS_SCHEMA
 from sitescore.sources.sinks import read_counts_csv, replace_table
@@ -176,6 +177,18 @@ def chi_rack_score_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("site_id", "address", "year", "larceny", "robbery", "vehicle", "avg_rank", "score")
 
 
+def sf_rack_exposure_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per SF rack key (3+ spaces), the share of keys with fewer larcenies,
+    robberies and vehicle thefts nearby, in percent, and the mean of the three."""
+    out = replace_table(sf_counts_keep_empty(spark, data_dir), "sf_exposure_counts")
+    keys = out.count()
+    shares = [f"{metric}_pct" for metric in METRICS]
+    for metric, share in zip(METRICS, shares):
+        out = rank_desc(out.withColumn("_fewer", -F.col(metric)), "_fewer", share).drop("_fewer")
+        out = out.withColumn(share, (F.col(share) - 1) * F.lit(100.0) / F.lit(keys))
+    return out.select("address", "name", *shares, (sum(F.col(c) for c in shares) / 3).alias("exposure"))
+
+
 def score_uploaded_counts(spark: SparkSession, folder: str, city: str, order: str = "text") -> DataFrame:
     """Score an uploaded counts folder: every headerless CSV file in it, one
     count row per line (SF: address, location, larceny, robbery, vehicle;

@@ -3,6 +3,7 @@
 from sitescore.plans.counts_sql import (
     CHI_COUNTS_AT_LEAST_5_INSTALLS,
     SF_COUNTS_AT_LEAST_3_SPACES,
+    SF_COUNTS_KEEP_EMPTY,
     CHI_RACK_CRIME_COUNTS_BY_YEAR,
     SF_RACK_CRIME_COUNTS_BY_YEAR,
 )
@@ -134,3 +135,14 @@ SELECT site_id, address, year, larceny, robbery, vehicle, avg_rank,
        avg_rank * 10::DOUBLE / (max(avg_rank) OVER (PARTITION BY year)) AS score
 FROM averaged
 """
+
+SF_RACK_EXPOSURE_PERCENTILES = f"""
+WITH shares AS (
+  SELECT address, name,
+         100.0 * (RANK() OVER (ORDER BY larceny) - 1) / COUNT(*) OVER () AS larceny_pct,
+         100.0 * (RANK() OVER (ORDER BY robbery) - 1) / COUNT(*) OVER () AS robbery_pct,
+         100.0 * (RANK() OVER (ORDER BY vehicle) - 1) / COUNT(*) OVER () AS vehicle_pct
+  FROM ({SF_COUNTS_KEEP_EMPTY})
+)
+SELECT *, (larceny_pct + robbery_pct + vehicle_pct) / 3 AS exposure FROM shares
+"""

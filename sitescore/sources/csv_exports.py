@@ -10,12 +10,14 @@ the CSV fields of every line itself.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from sitescore.sources.raw import CHI_RACKS_SCHEMA, SF_CRIMES_SCHEMA, SF_RACKS_SCHEMA
-from sitescore.sources.sinks import NULL_MARKER
+from sitescore.sources.sinks import CSV_READ_OPTIONS, NULL_MARKER
+
+# Lines whose quotes one task counts in order.
+LINES_PER_BLOCK = 10_000
 
 # An unquoted empty field reads as null, a quoted "" as the empty string.
 EXPORT_CSV_OPTIONS = {
@@ -60,13 +62,63 @@ def read_chi_crime_lines_text(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path).select(F.monotonically_increasing_id().alias("line_no"), F.col("value").alias("line"))
 
 
-def register_csv_table(spark: SparkSession, name: str, path: str, schema: str, header: bool = False) -> DataFrame:
-    """Name a folder of CSV files as a catalog table over the files in place."""
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
-    struct = StructType.fromDDL(schema)
-    options = {k: v for k, v in EXPORT_CSV_OPTIONS.items() if k not in ("header", "mode")}
-    spark.catalog.createTable(name, path=path, source="csv", schema=struct, header=str(header).lower(), **options)
-    return spark.table(name)
+def write_escaped_csv(df: DataFrame, path: str) -> None:
+    """Write a headerless CSV folder with a backslash before every quote and backslash.
+
+    Every value is quoted and null is an empty field, so text of any kind,
+    line breaks included, reads back as it was.
+    """
+
+    def quoted(column: str) -> Column:
+        text = F.replace(F.col(column).cast("string"), F.lit("\\"), F.lit("\\\\"))
+        text = F.replace(text, F.lit('"'), F.lit('\\"'))
+        return F.coalesce(F.concat(F.lit('"'), text, F.lit('"')), F.lit(""))
+
+    df.select(F.concat_ws(",", *[quoted(c) for c in df.columns])).write.text(path)
+
+
+def register_csv_table(spark: SparkSession, name: str, path: str, schema: str) -> DataFrame:
+    """Name a folder of headerless CSV files as a table of this session, read in place.
+
+    A backslash escapes quotes and backslashes inside quoted fields.
+    """
+    options = {**CSV_READ_OPTIONS, "escape": "\\", "lineSep": "\n"}
+    table = spark.read.schema(schema).options(**options).csv(path)
+    table.createOrReplaceTempView(name)
+    return table
+
+
+def whole_records(lines: DataFrame) -> DataFrame:
+    """CSV records from the numbered lines of one file, without its header line.
+
+    lines has ``line_no`` and ``line``, in any order. A line that starts
+    inside a quoted field, after an odd number of quotes, continues the record
+    before it. Quotes are counted within blocks of lines first, so that only
+    one row per block has to meet in one task. Returns ``record``: its lines
+    joined by line breaks.
+    """
+    header = lines.agg(F.min("line_no")).first()[0]
+    if header is None:
+        return lines.select(F.col("line").alias("record"))
+    quotes = F.length("line") - F.length(F.replace("line", F.lit('"'), F.lit("")))
+    numbered = lines.where(F.col("line_no") > header).select(
+        "line_no", "line", quotes.alias("quotes"), F.floor(F.col("line_no") / LINES_PER_BLOCK).alias("block")
+    )
+    earlier = Window.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    above = Window.partitionBy("block").orderBy("line_no").rowsBetween(Window.unboundedPreceding, -1)
+    so_far = Window.partitionBy("block").orderBy("line_no").rowsBetween(Window.unboundedPreceding, 0)
+
+    blocks = numbered.groupBy("block").agg(F.sum("quotes").alias("quotes"))
+    blocks = blocks.select("block", F.coalesce(F.sum("quotes").over(earlier), F.lit(0)).alias("quotes_before"))
+    inside = (F.col("quotes_before") + F.coalesce(F.sum("quotes").over(above), F.lit(0))) % 2 == 1
+    marked = numbered.join(blocks, "block").withColumn("start", F.when(~inside, F.col("line_no")))
+
+    starts = marked.groupBy("block").agg(F.max("start").alias("last_start"))
+    starts = starts.select("block", F.max("last_start").over(earlier).alias("open_start"))
+    record = F.coalesce(F.max("start").over(so_far), F.col("open_start"))
+    parts = marked.join(starts, "block").select(record.alias("start"), "line_no", "line")
+    joined = parts.groupBy("start").agg(F.sort_array(F.collect_list(F.struct("line_no", "line"))).alias("lines"))
+    return joined.select(F.array_join(F.col("lines")["line"], "\n").alias("record"))
 
 
 def sql_over_views(spark: SparkSession, views: dict[str, DataFrame], sql: str) -> DataFrame:

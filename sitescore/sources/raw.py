@@ -33,7 +33,12 @@ SF_RACK_COUNTS_SCHEMA = "address string, location string, larceny bigint, robber
 
 CHI_RACK_COUNTS_SCHEMA = "address string, rack_id bigint, larceny bigint, robbery bigint, vehicle bigint"
 
+# The lines of a raw CSV file, numbered in file order.
+FILE_LINES_SCHEMA = "line_no bigint, line string"
+
 SCHEMAS = {
+    "sf_racks_csv": FILE_LINES_SCHEMA,
+    "chi_racks_csv": FILE_LINES_SCHEMA,
     "sf_racks": SF_RACKS_SCHEMA,
     "sf_crimes": SF_CRIMES_SCHEMA,
     "chi_racks": CHI_RACKS_SCHEMA,

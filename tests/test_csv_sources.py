@@ -5,11 +5,15 @@ The file contents below are made up for the tests, in the exports' layouts.
 
 from __future__ import annotations
 
+import csv
+import io
 import os
+import random
 import uuid
 
 import pytest
 
+from sitescore.plans.raw_files import rack_sites_from_raw_exports
 from sitescore.plans.scores import score_uploaded_counts
 from sitescore.sources import chi_incidents, typed_chi_racks, typed_sf_crimes, typed_sf_racks
 from sitescore.sources.csv_exports import (
@@ -19,6 +23,8 @@ from sitescore.sources.csv_exports import (
     read_sf_racks_csv,
     register_csv_table,
     sql_over_views,
+    whole_records,
+    write_escaped_csv,
 )
 
 SF_RACKS_CSV = (
@@ -101,3 +107,44 @@ def test_scoring_an_uploaded_counts_folder_reads_every_file(spark, scratch):
         fh.write("C ST,C,9,2,3\nD ST,D,20,0,0\n")
     got = {r["location"]: r["score"] for r in score_uploaded_counts(spark, folder, "sf", "text").collect()}
     assert got == {"A, one": pytest.approx(7.0), "B": pytest.approx(7.0), "C": pytest.approx(3.0), "D": pytest.approx(10.0)}
+
+
+def test_escaped_csv_keeps_any_text(spark, scratch):
+    rng = random.Random(5)
+    rows = [(i, rng.choice([None, "", "".join(rng.choices('ab",\\ \n\r#', k=6))]), "".join(rng.choices(' "\\,\n', k=3))) for i in range(2000)]
+    path = os.path.join(scratch, f"escaped-{uuid.uuid4().hex[:8]}")
+    write_escaped_csv(spark.createDataFrame(rows, "i int, a string, b string"), path)
+    table = register_csv_table(spark, "any_text", path, "i int, a string, b string")
+    assert sorted(tuple(r) for r in table.collect()) == rows
+
+
+def test_records_split_across_lines_and_blocks(spark, monkeypatch):
+    monkeypatch.setattr("sitescore.sources.csv_exports.LINES_PER_BLOCK", 3)
+    records = ["h,i", 'a,"b', 'c""', "", 'd",e', "f,g", '"x', "1", "2", "3", "4", "5", "6", '7"', '"",""', "last,"]
+    lines = list(enumerate(records))
+    random.Random(3).shuffle(lines)
+    found = whole_records(spark.createDataFrame(lines, "line_no long, line string").repartition(4)).collect()
+    assert sorted(r["record"] for r in found) == sorted(
+        ['a,"b\nc""\n\nd",e', "f,g", '"x\n1\n2\n3\n4\n5\n6\n7"', '"",""', "last,"]
+    )
+    assert whole_records(spark.createDataFrame([], "line_no long, line string")).count() == 0
+
+
+@pytest.mark.parametrize("tables", ["sf01", "odd"])
+def test_sites_from_raw_files_equal_a_plain_csv_reader(spark, request, tables):
+    data_dir = request.getfixturevalue(tables)
+
+    def records(table):
+        lines = spark.read.parquet(f"{data_dir}/{table}.parquet").orderBy("line_no").collect()
+        return list(csv.reader(io.StringIO("\n".join(r["line"] for r in lines), newline="")))[1:]
+
+    def ascii_only(text):
+        return text.encode("ascii", "ignore").decode()
+
+    expected = [("sf", "", ascii_only(f[0]), ascii_only(f[1]), f[4]) for f in records("sf_racks_csv")]
+    expected += [("chi", f[0], ascii_only(f[1]), "", f[5]) for f in records("chi_racks_csv")]
+    sites = rack_sites_from_raw_exports(spark, data_dir).collect()
+    found = [tuple("" if r[c] is None else str(r[c]) for c in ("city", "site_id", "address", "name", "capacity")) for r in sites]
+    assert sorted(found) == sorted(expected)
+    with_point = sum("(" in f[8] for f in records("sf_racks_csv")) + sum(f[6] != "" for f in records("chi_racks_csv"))
+    assert sum(r["lat"] is not None for r in sites) == with_point
