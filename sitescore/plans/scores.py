@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from sitescore.operators.counting import count_near_sites, recent_incidents
 from sitescore.operators.scoring import rank_counts, rank_desc, score_counts
 from sitescore.plans.counts import chi_counts, sf_counts, sf_counts_keep_empty
-from sitescore.profiles import METRICS
-from sitescore.sources import Exports, typed_chi_racks
+from sitescore.profiles import AUTO_OFFENSE_DESCRIPTIONS, CAR_OFFENSES, METRICS
+from sitescore.sources import Exports, typed_chi_racks, typed_sf_crimes
 from sitescore.sources.raw import CHI_RACK_COUNTS_SCHEMA, SF_RACK_COUNTS_SCHEMA
 from sitescore.sources.sinks import read_counts_csv, replace_table
 
@@ -189,6 +190,28 @@ def sf_rack_exposure_percentiles(spark: SparkSession, data_dir: str) -> DataFram
     return out.select("address", "name", *shares, (sum(F.col(c) for c in shares) / 3).alias("exposure"))
 
 
+def sf_car_parking_safety_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Safety scores for parking a car: every point of the SF crime table,
+    scored by the cars stolen, broken into and vandalized within 0.1 mile."""
+    crimes = typed_sf_crimes(Exports(spark, data_dir).sf_crimes)
+    # latitude 90 stands for an unknown place
+    places = crimes.where("lat IS NOT NULL AND lon IS NOT NULL AND lat <> 90")
+    places = replace_table(places.groupBy("lat", "lon").agg(F.min("address").alias("address")), "sf_parking_places")
+    kind = (
+        F.when(F.col("description").isin("STOLEN AUTOMOBILE", "STOLEN TRUCK"), CAR_OFFENSES.larceny)
+        .when(F.col("description") == "MALICIOUS MISCHIEF, VANDALISM OF VEHICLES", CAR_OFFENSES.vehicle)
+        .when(F.col("description").isin(*AUTO_OFFENSE_DESCRIPTIONS), CAR_OFFENSES.robbery)
+    )
+    offenses = recent_incidents(crimes.withColumn("category", kind), CAR_OFFENSES)
+    counts = replace_table(count_near_sites(places, offenses, CAR_OFFENSES, keep_empty=True), "sf_parking_counts")
+    scored = score_counts(counts).join(places, ["lat", "lon"]).select(
+        "lat", "lon", "address",
+        *[F.col(metric).alias(label) for metric, label in zip(METRICS, CAR_OFFENSES.categories)],
+        "avg_rank", "score",
+    )
+    return replace_table(scored, "sf_car_parking_scores")
+
+
 def score_uploaded_counts(spark: SparkSession, folder: str, city: str, order: str = "text") -> DataFrame:
     """Score an uploaded counts folder: every headerless CSV file in it, one
     count row per line (SF: address, location, larceny, robbery, vehicle;

@@ -7,7 +7,7 @@ from sitescore.plans.counts_sql import (
     CHI_RACK_CRIME_COUNTS_BY_YEAR,
     SF_RACK_CRIME_COUNTS_BY_YEAR,
 )
-from sitescore.plans.typed_views_sql import CHI_RACKS_TYPED, scored
+from sitescore.plans.typed_views_sql import CHI_RACKS_TYPED, IN_BOX, SF_CRIMES_TYPED, scored
 
 SF_UPLOAD_SCORES = f"""
 WITH {scored("sf_rack_counts", "text")}
@@ -146,3 +146,30 @@ WITH shares AS (
 )
 SELECT *, (larceny_pct + robbery_pct + vehicle_pct) / 3 AS exposure FROM shares
 """
+
+SF_CAR_PARKING_SAFETY_SCORES = f"""
+WITH {SF_CRIMES_TYPED},
+places AS (
+  SELECT lat, lon, MIN(address) AS address FROM sf_incidents
+  WHERE lat IS NOT NULL AND lon IS NOT NULL AND lat <> 90 GROUP BY lat, lon
+),
+offenses AS (
+  SELECT lat, lon,
+         CAST(description IN ('STOLEN AUTOMOBILE', 'STOLEN TRUCK') AS INT) AS stolen,
+         CAST(description LIKE '% FROM %LOCKED AUTO' AS INT) AS broken_into,
+         CAST(description = 'MALICIOUS MISCHIEF, VANDALISM OF VEHICLES' AS INT) AS vandalized
+  FROM sf_incidents WHERE incident_date > DATE '2013-01-01'
+),
+counts AS (
+  SELECT s.lat, s.lon, s.address, COALESCE(SUM(i.stolen), 0)::BIGINT AS stolen,
+         COALESCE(SUM(i.broken_into), 0)::BIGINT AS broken_into, COALESCE(SUM(i.vandalized), 0)::BIGINT AS vandalized
+  FROM places s LEFT JOIN offenses i ON {IN_BOX}
+  GROUP BY s.lat, s.lon, s.address
+),
+ranked AS (
+  SELECT *, (RANK() OVER (ORDER BY stolen DESC) + RANK() OVER (ORDER BY broken_into DESC)
+             + RANK() OVER (ORDER BY vandalized DESC)) / 3.0::DOUBLE AS avg_rank
+  FROM counts
+)
+SELECT *, avg_rank * 10 / MAX(avg_rank) OVER () AS score FROM ranked
+"""

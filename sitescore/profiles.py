@@ -89,5 +89,15 @@ CHI = CityProfile(
     after_year=2013,
 )
 
+# Offenses against parked cars, counted around points as the three kinds of crime are around racks.
+CAR_OFFENSES = CityProfile(
+    name="sf_cars",
+    key=("lat", "lon"),
+    larceny="stolen",
+    robbery="broken_into",
+    vehicle="vandalized",
+    after_date="2013-01-01",
+)
+
 METRICS = ("larceny", "robbery", "vehicle")
 RANK_COLUMNS = {"larceny": "larc_rank", "robbery": "robb_rank", "vehicle": "veh_rank"}
