@@ -29,6 +29,8 @@ BITS = 8
 RECALL = 0.95
 SAMPLE_QUERIES = 64
 _BLOCK = (2048, 65536)
+#: Queries that meet a block of vectors at once, about.
+QUERIES_PER_GROUP = 32768
 _FOUND = "array<struct<distance:double,vec_id:long>>"
 
 
@@ -156,15 +158,20 @@ def nearest_vectors(embeddings: DataFrame, is_query: str, k: int = 20, recall: f
 
     reach = _fitted_reach(usable, placed, is_query, k, recall)
     block = int(min(max(reach // 4, _BLOCK[0]), _BLOCK[1]))
-    blocks = placed.select("curve", F.floor(F.col("place") / block).alias("block"), "vec_id", "vector")
+    blocks = placed.select(F.col("curve").alias("on_curve"), F.floor(F.col("place") / block).alias("in_block"), "vec_id", "vector")
     first = F.floor(F.greatest(F.col("place") - reach, F.lit(0)) / block)
     last = F.floor(F.least(F.col("place") + reach, F.lit(total - 1)) / block)
     queries = placed.where(is_query).select(
         F.col("curve").alias("on_curve"), F.explode(F.sequence(first, last)).alias("in_block"),
         F.col("vec_id").alias("query_id"), F.col("vector").alias("query"),
     )
+    # a wide window brings a share of all queries to each block; they are dealt into groups that fit in memory, each with the block
+    groups = F.broadcast(queries.groupBy("on_curve", "in_block").agg(F.ceil(F.count("*") / QUERIES_PER_GROUP).alias("groups")))
+    dealt = queries.join(groups, ["on_curve", "in_block"]).withColumn("nth", F.pmod(F.xxhash64("query_id"), "groups")).drop("groups")
+    repeated = blocks.join(groups, ["on_curve", "in_block"]).withColumn("nth", F.explode(F.sequence(F.lit(0).cast("long"), F.col("groups") - 1))).drop("groups")
+    key = ["on_curve", "in_block", "nth"]
     found = (
-        queries.groupBy("on_curve", "in_block").cogroup(blocks.groupBy("curve", "block"))
+        dealt.groupBy(*key).cogroup(repeated.groupBy(*key))
         .applyInPandas(_search_block(k), f"query_id long, found {_FOUND}")
     )
     return _merged(found, k).select("query_id", F.posexplode("found").alias("at", "near")).select(

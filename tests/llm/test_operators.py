@@ -130,6 +130,27 @@ def test_nearest_vectors_against_brute_force(spark):
     assert len(got) == 15 and hits >= 0.9 * 75
 
 
+def test_each_group_of_a_vector_search_has_few_queries(spark, monkeypatch):
+    # a third of the vectors are equal, so windows are wide and bring many queries to each block
+    rows = spark.range(3000).selectExpr("id AS vec_id", "array(1D, 2D, IF(id % 3 = 0, 0D, id / 3000D)) AS embedding")
+    expected = sorted(map(tuple, nearest_vectors.nearest_vectors(rows, "vec_id % 2 = 0", k=3).collect()))
+    search = nearest_vectors._search_block
+
+    def search_few(k):
+        search_any = search(k)
+
+        def few(queries, block):
+            if len(queries) > 200:
+                raise MemoryError(f"{len(queries)} queries in one group")
+            return search_any(queries, block)
+
+        return few
+
+    monkeypatch.setattr(nearest_vectors, "_search_block", search_few)
+    monkeypatch.setattr(nearest_vectors, "QUERIES_PER_GROUP", 100, raising=False)
+    assert sorted(map(tuple, nearest_vectors.nearest_vectors(rows, "vec_id % 2 = 0", k=3).collect())) == expected
+
+
 def test_pipeline_keeps_clean_documents(spark, sf01):
     docs = read_table(spark, sf01, "documents")
     for _, stage in corpus_pipeline.STAGES[:-1]:
