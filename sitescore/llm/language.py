@@ -25,7 +25,7 @@ from sitescore.llm.tables import in_chunks, is_held_out, keep_rows, read_table,
 ORDER = 3
 SYMBOLS = 40
 UNKNOWN = "und"
-#: Documents that each language is learned from, about.
+#: Different texts that each language is learned from, about.
 DOCS_PER_LANGUAGE = 400
 _SPACE, _DIGIT, _OTHER, _HIGH = 26, 27, 28, 29
 _CHUNK = 2_000_000
@@ -112,14 +112,15 @@ def _scorer(languages: list[str], high: list[int], trees: list[tuple[np.ndarray,
 def _learn(training: DataFrame) -> tuple[list[str], Callable[[], Callable]]:
     """The languages, and a function that each task calls once to get the scorer."""
     known = training.where("lang IS NOT NULL AND text IS NOT NULL").select("lang", "text")
-    counts = {r["lang"]: r["count"] for r in known.groupBy("lang").count().collect()}
+    # copies are drawn together and teach once, so the share to draw follows from the number of different texts
+    counts = {r["lang"]: r["texts"] for r in known.groupBy("lang").agg(F.approx_count_distinct("text").alias("texts")).collect()}
     languages = sorted(counts)
     if not languages:
         return [], lambda: _scorer([], [], [])
     drawn = F.pmod(F.xxhash64("text"), F.lit(1_000_000))
     wanted = F.lit(False)
     for name in languages:
-        wanted = wanted | (F.col("lang") == name) & (drawn < int(1e6 * min(1.0, DOCS_PER_LANGUAGE / counts[name])) + 1)
+        wanted = wanted | (F.col("lang") == name) & (drawn < int(1e6 * min(1.0, DOCS_PER_LANGUAGE / max(1, counts[name]))) + 1)
     sample = stored(known.where(wanted).distinct(), "language-sample")
     high = _frequent_high_bytes(sample)
     table = (
@@ -133,7 +134,7 @@ def _learn(training: DataFrame) -> tuple[list[str], Callable[[], Callable]]:
 def identify_language(docs: DataFrame, training: DataFrame) -> DataFrame:
     """The language of every document's whole text.
 
-    training has ``text`` and ``lang``; about ``DOCS_PER_LANGUAGE`` documents
+    training has ``text`` and ``lang``; about ``DOCS_PER_LANGUAGE`` different texts
     of each language are drawn from it by their text's hash, and rows without
     text or lang teach nothing. docs needs ``doc_id`` and ``text``. Returns
     one row per input row: ``doc_id``, ``lang_pred`` (``und`` for a text that

@@ -99,6 +99,15 @@ def test_language_accuracy_on_held_out_documents(spark, sf01, docs, nothing):
     assert {r["lang_pred"] for r in language.identify_language(docs, nothing).collect()} == {"und"}
 
 
+def test_a_language_with_mostly_copies_is_learned(spark):
+    # made-up words: the second language uses three of the first one's five letters
+    made = "concat_ws(' ', transform(sequence(1, 30), i -> translate(conv(abs(hash(id, i)), 10, 5), '01234', '{}'))) AS text"
+    first, second = (spark.range(60).selectExpr("id", made.format(letters), f"'{letters}' AS lang") for letters in ("abcde", "abcab"))
+    copies = spark.range(400_000).selectExpr("id", "'abc' AS text", "'abcab' AS lang")
+    found = language.identify_language(second.withColumnRenamed("id", "doc_id"), first.union(second).union(copies))
+    assert {r["lang_pred"] for r in found.collect()} == {"abcab"}
+
+
 def test_toxicity_accuracy_on_held_out_documents(spark, sf01, docs, nothing):
     found = toxicity.document_toxicity(spark, sf01).where("held_out").join(read_table(spark, sf01, "labels"), "doc_id")
     assert found.select(F.avg((F.col("toxic") == F.col("predicted")).cast("int"))).first()[0] > 0.9
