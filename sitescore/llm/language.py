@@ -3,12 +3,9 @@
 Per language, a context tree holds how often each byte followed every context
 of up to three bytes. A byte costs its code length under the longest context
 that knows it; each shorter context tried costs an escape. The statistics are
-frozen after training, so the cost of every context and byte can be worked out
-beforehand, and a text's exact code length is one table lookup per byte. The
-language with the shortest code wins.
-
-Bytes are folded to 40 symbols: letters without case, white space, digits,
-other ASCII, and the bytes outside ASCII that the training texts use most.
+frozen after training, so the cost of every context and byte seen is worked
+out beforehand and kept in sorted arrays. The language with the shortest code
+wins. All 256 byte values count, so letters of every script stay apart.
 """
 
 from __future__ import annotations
@@ -23,34 +20,21 @@ from pyspark.sql import functions as F
 from sitescore.llm.tables import in_chunks, is_held_out, keep_rows, read_table, stored
 
 ORDER = 3
-SYMBOLS = 40
+SYMBOLS = 256
 UNKNOWN = "und"
 #: Different texts that each language is learned from, about.
 DOCS_PER_LANGUAGE = 400
-_SPACE, _DIGIT, _OTHER, _HIGH = 26, 27, 28, 29
 _CHUNK = 2_000_000
 
 
-def _symbols(high: list[int]) -> np.ndarray:
-    """The symbol of each byte; ``high`` lists the bytes over 127 that have one of their own."""
-    table = np.full(256, _OTHER, dtype=np.int32)
-    table[128:] = _HIGH
-    for first in (65, 97):
-        table[first : first + 26] = np.arange(26)
-    table[48:58] = _DIGIT
-    table[[9, 10, 11, 12, 13, 32]] = _SPACE
-    table[high] = np.arange(_HIGH + 1, _HIGH + 1 + len(high))
-    return table
-
-
-def _contexts(texts: list[str], symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _contexts(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """A code for every byte with its context, and where each text's codes start and end.
 
     Before a text stand spaces; codes that reach into the next text lie between an end and a start.
     """
     pad = b" " * ORDER
     encoded = [t.encode("utf-8") for t in texts]
-    data = symbols[np.frombuffer(pad + pad.join(encoded), dtype=np.uint8)]
+    data = np.frombuffer(pad + pad.join(encoded), dtype=np.uint8).astype(np.uint32)
     code = data[: len(data) - ORDER].copy()
     for i in range(1, ORDER + 1):
         code *= SYMBOLS
@@ -60,46 +44,83 @@ def _contexts(texts: list[str], symbols: np.ndarray) -> tuple[np.ndarray, np.nda
     return code, starts, starts + lengths
 
 
-def _count(high: list[int]) -> Callable:
-    def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            for lang, texts in frame.groupby("lang")["text"]:
-                code, starts, ends = _contexts(texts.tolist(), _symbols(high))
-                codes, n = np.unique(np.concatenate([code[a:b] for a, b in zip(starts, ends)]), return_counts=True)
-                yield pd.DataFrame({"lang": lang, "code": codes.astype(np.int64), "n": n})
-
-    return count
-
-
-def code_lengths(codes: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """Bits that each context and byte costs, from how often each was seen."""
-    seen = np.zeros(SYMBOLS ** (ORDER + 1), dtype=np.float32)
-    seen[codes] = counts
-    shorter = np.full(SYMBOLS, np.log2(SYMBOLS), dtype=np.float32)
-    for order in range(ORDER + 1):
-        by_context = seen.reshape(SYMBOLS ** (ORDER - order), -1).sum(axis=0).reshape(-1, SYMBOLS)
-        kinds = (by_context > 0).sum(axis=1, keepdims=True)
-        total = by_context.sum(axis=1, keepdims=True) + kinds
-        tail = np.tile(shorter.reshape(-1, SYMBOLS), (len(by_context) // (shorter.size // SYMBOLS), 1))
-        with np.errstate(divide="ignore", invalid="ignore"):
-            bits = np.where(by_context > 0, -np.log2(by_context / total), tail - np.log2(kinds / total))
-        shorter = np.where(kinds > 0, bits, tail).astype(np.float32)
-    return shorter.reshape(-1)
-
-
-def _scorer(languages: list[str], high: list[int], trees: list[tuple[np.ndarray, np.ndarray]]) -> Callable:
+def _count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for frame in frames:
+        for lang, texts in frame.groupby("lang")["text"]:
+            code, starts, ends = _contexts(texts.tolist())
+            codes, n = np.unique(np.concatenate([code[a:b] for a, b in zip(starts, ends)]), return_counts=True)
+            yield pd.DataFrame({"lang": lang, "code": codes.astype(np.int64), "n": n})
+
+
+class CodeLengths:
+    """Bits that each context and byte costs in every language, from how often each was seen."""
+
+    def __init__(self, trees: list[tuple[np.ndarray, np.ndarray]]) -> None:
+        self._languages = len(trees)
+        #: For each order: contexts with their last byte and what these cost, contexts and what leaving them costs.
+        self._orders: list[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]] = []
+        for order in range(ORDER + 1):
+            endings = [codes.astype(np.uint32) & self._mask(order) for codes, _ in trees]
+            known = np.unique(np.concatenate(endings))
+            seen = np.stack([
+                np.bincount(np.searchsorted(known, ending), weights=n, minlength=len(known)) for ending, (_, n) in zip(endings, trees)
+            ], axis=1)
+            contexts, at = np.unique(known >> 8, return_inverse=True)
+            kinds, total = np.zeros((2, len(contexts), len(trees)))
+            np.add.at(kinds, at, seen > 0)
+            np.add.at(total, at, seen)
+            total += kinds
+            with np.errstate(divide="ignore", invalid="ignore"):
+                leaving = np.where(kinds > 0, -np.log2(kinds / total), 0)
+                bits = np.where(seen > 0, -np.log2(seen / total[at]), leaving[at] + self._shorter(known, order))
+            self._orders.append((known, bits.astype(np.float32), contexts, leaving.astype(np.float32)))
+
+    @staticmethod
+    def _mask(order: int) -> np.uint32:
+        return np.uint32(SYMBOLS ** (order + 1) - 1)
+
+    def _shorter(self, codes: np.ndarray, order: int) -> np.ndarray:
+        """What the last byte of each code costs in contexts shorter than ``order``."""
+        bits = np.zeros((len(codes), self._languages), dtype=np.float32)
+        rest = np.arange(len(codes))
+        for shorter in range(order - 1, -1, -1):
+            known, cost, contexts, leaving = self._orders[shorter]
+            ending = codes[rest] & self._mask(shorter)
+            at, is_known = _places(known, ending)
+            bits[rest[is_known]] += cost[at[is_known]]
+            rest, ending = rest[~is_known], ending[~is_known]
+            if not len(rest):
+                return bits
+            at, is_known = _places(contexts, ending >> 8)
+            bits[rest[is_known]] += leaving[at[is_known]]
+        bits[rest] += np.float32(np.log2(SYMBOLS))
+        return bits
+
+    def __call__(self, codes: np.ndarray) -> np.ndarray:
+        """Bits of each code's last byte after the bytes before it, one column per language."""
+        return self._shorter(codes, ORDER + 1)
+
+
+def _places(known: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each wanted value would be in a sorted array, and whether it is there."""
+    if not len(known):
+        return np.zeros(len(wanted), dtype=np.int64), np.zeros(len(wanted), dtype=bool)
+    at = np.minimum(np.searchsorted(known, wanted), len(known) - 1)
+    return at, known[at] == wanted
+
+
+def _scorer(trees: list[tuple[np.ndarray, np.ndarray]]) -> Callable:
     """Gives the number of each text's best language, -1 if it has none, and that language's share."""
-    symbols = _symbols(high)
-    costs = np.stack([code_lengths(*tree) for tree in trees], axis=1) if trees else None
+    costs = CodeLengths(trees) if trees else None
 
     def score(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         readable = [i for i, t in enumerate(texts) if t and costs is not None and any(map(str.isalpha, t))]
         best, share = np.full(len(texts), -1), np.zeros(len(texts))
         for chunk in in_chunks([texts[i] for i in readable], _CHUNK):
             at = [readable[i] for i in chunk]
-            code, starts, ends = _contexts([texts[i] for i in at], symbols)
+            code, starts, ends = _contexts([texts[i] for i in at])
             bits = np.stack([
-                sum(costs[code[k : min(k + _CHUNK, b)]].sum(axis=0, dtype=np.float64) for k in range(a, b, _CHUNK))
+                sum(costs(code[k : min(k + _CHUNK, b)]).sum(axis=0, dtype=np.float64) for k in range(a, b, _CHUNK))
                 for a, b in zip(starts, ends)
             ])
             best[at] = bits.argmin(axis=1)
@@ -116,19 +137,18 @@ def _learn(training: DataFrame) -> tuple[list[str], Callable[[], Callable]]:
     counts = {r["lang"]: r["texts"] for r in known.groupBy("lang").agg(F.approx_count_distinct("text").alias("texts")).collect()}
     languages = sorted(counts)
     if not languages:
-        return [], lambda: _scorer([], [], [])
+        return [], lambda: _scorer([])
     drawn = F.pmod(F.xxhash64("text"), F.lit(1_000_000))
     wanted = F.lit(False)
     for name in languages:
         wanted = wanted | (F.col("lang") == name) & (drawn < int(1e6 * min(1.0, DOCS_PER_LANGUAGE / max(1, counts[name]))) + 1)
     sample = stored(known.where(wanted).distinct(), "language-sample")
-    high = _frequent_high_bytes(sample)
     table = (
-        sample.mapInPandas(_count(high), "lang string, code long, n long")
+        sample.mapInPandas(_count, "lang string, code long, n long")
         .groupBy("lang", "code").agg(F.sum("n").alias("n")).toPandas()
     )
     trees = [(part["code"].to_numpy(), part["n"].to_numpy()) for part in (table[table["lang"] == x] for x in languages)]
-    return languages, lambda: _scorer(languages, high, trees)
+    return languages, lambda: _scorer(trees)
 
 
 def identify_language(docs: DataFrame, training: DataFrame) -> DataFrame:
@@ -156,18 +176,6 @@ def identify_language(docs: DataFrame, training: DataFrame) -> DataFrame:
     return rows.mapInPandas(predict, "doc_id long, lang_pred string, score double")
 
 
-def _frequent_high_bytes(sample: DataFrame) -> list[int]:
-    def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            data = np.frombuffer("".join(frame["text"]).encode("utf-8"), dtype=np.uint8)
-            n = np.bincount(data, minlength=256)[128:]
-            yield pd.DataFrame({"byte": np.arange(128, 256), "n": n})
-
-    totals = sample.mapInPandas(count, "byte int, n long").groupBy("byte").agg(F.sum("n").alias("n")).where("n > 0")
-    top = totals.orderBy(F.desc("n"), "byte").limit(SYMBOLS - _HIGH - 1).collect()
-    return [r["byte"] for r in top]
-
-
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The predicted language of every document, learned from the documents that are not held out."""
     docs = read_table(spark, data_dir, "documents")

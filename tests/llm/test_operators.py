@@ -108,6 +108,16 @@ def test_a_language_with_mostly_copies_is_learned(spark):
     assert {r["lang_pred"] for r in found.collect()} == {"abcab"}
 
 
+def test_languages_of_one_script_are_told_apart(spark):
+    # made-up words of rare letters; many other letters are more frequent in the training texts
+    made = "concat_ws(' ', transform(sequence(1, 9), i -> translate(conv(abs(hash(id, i)), 10, 4), '0123', '{}'))) AS text"
+    first, second = (spark.range(40).selectExpr("id AS doc_id", made.format(letters), f"'{letters}' AS lang") for letters in ("խծկհ", "ձղճմ"))
+    other = spark.range(40).selectExpr("id", "repeat('déjà größer çà œuvre жизнь', 40 + int(id)) AS text", "'other' AS lang")
+    training = first.union(second).union(other)
+    found = language.identify_language(first.union(second).selectExpr("doc_id + IF(lang = 'ձղճմ', 100, 0) AS doc_id", "text"), training)
+    assert all(r["lang_pred"] == ("ձղճմ" if r["doc_id"] >= 100 else "խծկհ") for r in found.collect())
+
+
 def test_toxicity_accuracy_on_held_out_documents(spark, sf01, docs, nothing):
     found = toxicity.document_toxicity(spark, sf01).where("held_out").join(read_table(spark, sf01, "labels"), "doc_id")
     assert found.select(F.avg((F.col("toxic") == F.col("predicted")).cast("int"))).first()[0] > 0.9

@@ -10,7 +10,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from sitescore.llm.decontamination import PassageIndex, edit_distance
-from sitescore.llm.language import SYMBOLS, code_lengths
+from sitescore.llm.language import SYMBOLS, CodeLengths
 from sitescore.llm.main_text import main_text
 from sitescore.llm.nearest_vectors import hilbert_keys
 from sitescore.llm.near_duplicates import find_links
@@ -120,9 +120,10 @@ def test_passages_are_found_with_edits_and_not_by_chance():
 
 
 def test_code_lengths_are_probabilities():
-    random.seed(7)
-    codes = np.unique(np.random.default_rng(1).integers(0, SYMBOLS**4, 500))
-    bits = code_lengths(codes, np.random.default_rng(2).integers(1, 9, len(codes))).reshape(-1, SYMBOLS)
+    made = np.random.default_rng(1)
+    trees = [(codes, made.integers(1, 9, len(codes))) for codes in (np.unique(made.integers(0, SYMBOLS**4, 500)) for _ in range(2))]
+    contexts = np.concatenate([trees[0][0] >> 8, trees[1][0] >> 8, made.integers(0, SYMBOLS**3, 500)])
+    bits = CodeLengths(trees)((contexts[:, None] * SYMBOLS + np.arange(SYMBOLS)).ravel().astype(np.uint32)).reshape(-1, SYMBOLS, 2)
     assert np.isfinite(bits).all()
     # without exclusion of what a longer context has, a context's shares add up to less than one
     assert (np.exp2(-bits.astype(float)).sum(axis=1) <= 1 + 1e-4).all()
