@@ -166,6 +166,20 @@ def test_main_text_of_a_page():
     assert main_text("plain words") == "plain words"
 
 
+def test_main_text_keeps_all_parts_of_an_article():
+    # the pages are made up for this test
+    long = "<p>" + "A long paragraph of the story, with many words and no tags in it. " * 12 + "</p>"
+    cells = "".join(f"<tr><td>k{i}</td><td>v{i}</td></tr>" for i in range(12))
+    for around in ("article", "main", "div"):
+        text = main_text(f"<body><{around}>{long * 3}<table>{cells}</table><section><h2>Note</h2></section>{long * 3}</{around}></body>")
+        assert all(f"k{i}\nv{i}" in text for i in range(12)) and "Note" in text
+    side = '<div class="sidebar"><p>Other stories of the week</p></div><div id="comments"><article class="comment">Nice story!</article></div>'
+    for name in ("content-sidebar-wrap", "container no-sidebar"):
+        for tag in ("article", "main", "div"):
+            text = main_text(f'<body><div class="{name}"><{tag}>{long}</{tag}>{side if tag != "div" else ""}</div></body>')
+            assert text.startswith("A long") and "Other" not in text and "Nice" not in text
+
+
 def test_rebalancing_moves_little():
     random.seed(8)
     sizes = [{"slot": i, "parts": 1, "part": 0, "bytes": random.randint(1, 100)} for i in range(500)]
