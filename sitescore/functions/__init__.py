@@ -1,7 +1,7 @@
 """Column expressions shared by the operators (all built-in Spark functions)."""
 
 from sitescore.functions.dates import hour_of_day, parse_mdy
-from sitescore.functions.formatting import two_decimals
+from sitescore.functions.formatting import two_decimals, two_decimals_half_up
 from sitescore.functions.geo import (
     circle_box_columns,
     haversine_miles,
@@ -22,5 +22,6 @@ __all__ = [
     "search_box_columns",
     "strip_non_ascii",
     "two_decimals",
+    "two_decimals_half_up",
     "valid_point",
 ]

@@ -8,6 +8,9 @@ instead of one hop per round. Labels are numbers, so both steps are hash
 aggregates and joins on a long. Each round's labels are checkpointed with
 the previous label beside them, so lineage stays one round deep and the
 fixed-point test is a scan of the checkpoint, not another join.
+
+A hub with many links, and a label that many nodes share, are split over tasks
+(``skew``), so a component may hold any share of all nodes.
 """
 
 from __future__ import annotations
@@ -15,6 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sitescore.operators.skew import PART, crowded_keys, dealt, repeated
 from sitescore.session import cut_lineage
 
 
@@ -28,21 +32,22 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     links = cut_lineage(links.where(F.col("src") != F.col("dst")).distinct())
     labels = cut_lineage(nodes.select("id", F.col("id").alias("label")))
 
+    hubs = crowded_keys(links, ["src"])
+    links = dealt(links, hubs, ["src"])
+
     while True:
-        from_neighbours = links.join(labels.withColumnRenamed("id", "src"), "src").select(
+        sources = repeated(labels.withColumnRenamed("id", "src"), hubs, ["src"])
+        from_neighbours = links.join(sources, ["src", PART]).select(
             F.col("dst").alias("id"), "label", F.lit(None).cast("long").alias("_old")
         )
         own = labels.select("id", "label", F.col("label").alias("_old"))
-        hooked = own.unionByName(from_neighbours).groupBy("id").agg(
-            F.min("label").alias("label"), F.max("_old").alias("_old")
-        )
-        target = hooked.select(F.col("id").alias("_t"), F.col("label").alias("_tl"))
-        jumped = hooked.join(target, F.col("label") == F.col("_t"), "left").select(
-            "id",
-            F.least(F.col("label"), F.coalesce(F.col("_tl"), F.col("label"))).alias("label"),
-            "_old",
+        hooked = cut_lineage(
+            own.unionByName(from_neighbours).groupBy("id").agg(F.min("label").alias("label"), F.max("_old").alias("_old"))
         )
-        jumped = cut_lineage(jumped)
+        shared = crowded_keys(hooked, ["label"])
+        target = hooked.select(F.col("id").alias("label"), F.col("label").alias("_next"))
+        jumped = dealt(hooked, shared, ["label"]).join(repeated(target, shared, ["label"]), ["label", PART], "left")
+        jumped = cut_lineage(jumped.select("id", F.least("label", F.coalesce("_next", "label")).alias("label"), "_old"))
         labels = jumped.select("id", "label")
         if jumped.where(F.col("label") != F.col("_old")).limit(1).count() == 0:
             return labels

@@ -9,7 +9,7 @@ out unless ``keep_empty`` asks for zero rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sitescore.functions.geo import box_half_widths
@@ -66,8 +66,17 @@ def site_count_boxes(sites: DataFrame, key: list[str], miles: float = BOX_MILES)
     )
 
 
-def _inside_box():
-    """The exact box test of an incident (p_lat, p_lon) against a site box."""
+def _inside_box(edges: bool = False) -> Column:
+    """The exact box test of an incident (p_lat, p_lon) against a site box.
+
+    By default the incident's distance from the site is compared with the half
+    widths; with ``edges`` its coordinates are compared with the computed
+    edges. The two differ only within a rounding step of an edge.
+    """
+    if edges:
+        return F.col("p_lat").between(F.col("s_lat") - F.col("dlat"), F.col("s_lat") + F.col("dlat")) & F.col("p_lon").between(
+            F.col("s_lon") - F.col("dlon"), F.col("s_lon") + F.col("dlon")
+        )
     return (F.abs(F.col("p_lat") - F.col("s_lat")) <= F.col("dlat")) & (
         F.abs(F.col("p_lon") - F.col("s_lon")) <= F.col("dlon")
     )
@@ -103,26 +112,16 @@ def count_near_sites(
         F.col("lat").alias("p_lat"), F.col("lon").alias("p_lon"), *by, *METRICS
     )
 
-    # Without pre-aggregation a shuffled join spreads each cell over salted
-    # sub-keys instead.
-    pairs, plan = grid_join(
-        points,
-        boxes,
-        lat="p_lat",
-        lon="p_lon",
-        cell_deg=cell_deg,
-        broadcast_limit=broadcast_limit,
-        salt=1 if pre_aggregate else 8,
-    )
+    pairs, plan = grid_join(points, boxes, lat="p_lat", lon="p_lon", cell_deg=cell_deg, broadcast_limit=broadcast_limit)
     if not plan.broadcast and pre_aggregate:
         # Shuffled join: collapse incidents at one point first, so a crowded
         # point becomes one weighted row before anything moves.
         weighted = points.groupBy("p_lat", "p_lon", *by).agg(*[F.sum(m).alias(m) for m in METRICS])
         pairs, plan = grid_join(
-            weighted, boxes, lat="p_lat", lon="p_lon", cell_deg=cell_deg, broadcast_limit=broadcast_limit, salt=1
+            weighted, boxes, lat="p_lat", lon="p_lon", cell_deg=cell_deg, broadcast_limit=broadcast_limit
         )
     counts = (
-        pairs.where(_inside_box())
+        pairs.where(_inside_box(profile.computed_edges))
         .groupBy(*key, *by)
         .agg(*[F.sum(m).cast("bigint").alias(m) for m in METRICS])
     )

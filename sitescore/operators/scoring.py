@@ -9,67 +9,70 @@ crime means a better (smaller) rank number, so a high score means safe.
 their decimal text in character order ('9' > '20' > '100'), which is how
 the published scores were made.
 
-Ranks are computed over a histogram of distinct values rather than with an
-unpartitioned window over all rows: only the distinct values meet in one
-partition, and the ranks join back on the value.
+Ranks come from one histogram of the distinct values of all columns, not from
+a window over all rows: only distinct values meet in a task. The rank table is
+stored and looked up once for each column.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sitescore.profiles import METRICS, RANK_COLUMNS
 from sitescore.session import cut_lineage
 
 ORDERS = ("numeric", "text")
+#: Distinct values whose ranks are sent to all tasks; a row takes about 50 bytes.
+BROADCAST_LIMIT = 500_000
 
 
-def _rank_key(value: str, order: str):
+def _in_order(value: str, order: str) -> Column:
     if order not in ORDERS:
         raise ValueError(f"order must be one of {ORDERS}, got {order!r}")
     c = F.col(value)
     return c.cast("string") if order == "text" else c
 
 
-def value_ranks(df: DataFrame, value: str, order: str = "numeric", by: list[str] | None = None) -> DataFrame:
-    """(by..., value key, rank) for each distinct value: 1 + rows (in the same
-    ``by`` group) with a greater value."""
+def with_ranks(
+    df: DataFrame, ranks: dict[str, str], order: str = "numeric", by: list[str] | None = None,
+    broadcast_limit: int = BROADCAST_LIMIT,
+) -> DataFrame:
+    """Add rank columns; ``ranks`` maps each new column to the column it ranks.
+
+    A rank is 1 plus the number of rows of ``df`` (in the same ``by`` group)
+    with a greater value. Ranked columns must share one type.
+    """
     by = list(by or [])
-    hist = df.groupBy(*by, _rank_key(value, order).alias("_v")).agg(F.count(F.lit(1)).alias("_n"))
+    keys = {
+        rank: F.struct(*by, F.lit(i).alias("_column"), _in_order(value, order).alias("_value"))
+        for i, (rank, value) in enumerate(ranks.items())
+    }
+    values = df.select(F.explode(F.array(*keys.values())).alias("_key")).groupBy("_key").agg(F.count("*").alias("_n"))
     above = (
-        Window.partitionBy(*by)
-        .orderBy(F.col("_v").desc_nulls_last())
+        Window.partitionBy(*[F.col("_key")[b] for b in by], F.col("_key._column"))
+        .orderBy(F.col("_key._value").desc_nulls_last())
         .rowsBetween(Window.unboundedPreceding, -1)
     )
-    rank = (F.coalesce(F.sum("_n").over(above), F.lit(0)) + 1).cast("bigint")
-    return hist.select(*by, "_v", rank.alias("_rank"))
+    table = cut_lineage(values.select("_key", (F.coalesce(F.sum("_n").over(above), F.lit(0)) + 1).cast("bigint").alias("_rank")))
+    if table.count() <= broadcast_limit:
+        table = F.broadcast(table)
+    out = df.withColumns({f"_{rank}": key for rank, key in keys.items()})
+    for rank in ranks:
+        out = out.join(table.withColumnsRenamed({"_key": f"_{rank}", "_rank": rank}), f"_{rank}")
+    return out.select(*df.columns, *ranks)
 
 
-def rank_desc(
-    df: DataFrame, value: str, rank_col: str, order: str = "numeric", by: list[str] | None = None
-) -> DataFrame:
+def rank_desc(df: DataFrame, value: str, rank_col: str, order: str = "numeric", by: list[str] | None = None) -> DataFrame:
     """Add ``rank_col``: 1 + number of rows of ``df`` (in the same ``by``
     group) with a greater ``value``."""
-    by = list(by or [])
-    ranks = value_ranks(df, value, order, by).withColumnRenamed("_v", "_rv")
-    for b in by:
-        ranks = ranks.withColumnRenamed(b, f"_rb_{b}")
-    keyed = df.withColumn("_v", _rank_key(value, order))
-    cond = keyed["_v"].eqNullSafe(ranks["_rv"])
-    for b in by:
-        cond = cond & keyed[b].eqNullSafe(ranks[f"_rb_{b}"])
-    out = keyed.join(ranks, cond, "inner")
-    return out.drop("_v", "_rv", *[f"_rb_{b}" for b in by]).withColumnRenamed("_rank", rank_col)
+    return with_ranks(df, {rank_col: value}, order, by)
 
 
 def rank_counts(counts: DataFrame, order: str = "numeric", by: list[str] | None = None) -> DataFrame:
     """Add larc_rank, robb_rank and veh_rank, each over the whole table (or
     within each ``by`` group)."""
-    out = counts
-    for metric in METRICS:
-        out = rank_desc(out, metric, RANK_COLUMNS[metric], order, by)
-    return out
+    return with_ranks(counts, {RANK_COLUMNS[metric]: metric for metric in METRICS}, order, by)
 
 
 def average_rank(ranked: DataFrame) -> DataFrame:
@@ -81,15 +84,13 @@ def normalize_score(averaged: DataFrame, top: float = 10.0, by: list[str] | None
     """score = avg_rank * top / max(avg_rank); the best row scores ``top``.
 
     Over the whole table the maximum is one scalar aggregate, fetched once
-    and used as a literal, so no row ever has to meet every other row. The
-    ranks are stored first, so that they are not worked out twice.
+    and used as a literal, so no row ever has to meet every other row.
     Within ``by`` groups the maxima are one row per group, joined back.
     """
     if by:
         best = averaged.groupBy(*by).agg(F.max("avg_rank").alias("_best"))
         out = averaged.join(best, list(by), "inner")
         return out.withColumn("score", F.col("avg_rank") * F.lit(float(top)) / F.col("_best")).drop("_best")
-    averaged = cut_lineage(averaged)
     best = averaged.agg(F.max("avg_rank").alias("m")).first()["m"]
     if best is None:
         return averaged.withColumn("score", F.lit(None).cast("double"))

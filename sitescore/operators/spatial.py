@@ -8,9 +8,12 @@ A point lies in exactly one cell, so no pair is produced twice.
 
 Strategy: the box side (racks) is small and bounded, so it is broadcast
 after its exploded row count is checked against ``broadcast_limit``; the
-points never shuffle. Beyond the limit the join shuffles on the cell, with
-the points spread over ``salt`` sub-keys so that one crowded cell does not
-land in one task.
+points never shuffle. Beyond the limit the join shuffles on the cell. The
+points of each cell are counted first, and a cell with more than one task's
+share is split into as many parts as it holds shares.
+
+Longitudes meet at 180 degrees: cells are numbered once around the globe, so a
+box that reaches across that line finds the points on the other side.
 """
 
 from __future__ import annotations
@@ -21,16 +24,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sitescore.functions import circle_box_columns, haversine_miles, valid_point
+from sitescore.operators.skew import PART, crowded_keys, dealt, repeated
 
 CELL_LAT = "_cell_lat"
 CELL_LON = "_cell_lon"
-SALT = "_salt"
 # Cell id for boxes that span every longitude (circles reaching a pole).
 WIDE_CELL = -(2**62)
 # Slack in degrees added to a box before it is turned into cells, so that a
 # point on a computed edge always falls in one of the box's cells.
 CELL_PAD = 1e-9
 DEFAULT_BROADCAST_LIMIT = 500_000
+#: Parts of every cell when the points are a stream, whose cells can't be counted first.
+STREAM_PARTS = 8
 
 
 @dataclass(frozen=True)
@@ -43,13 +48,31 @@ class JoinPlan:
     broadcast: bool
 
 
+def _around(lon: Column) -> Column:
+    """``lon`` as a longitude from -180 to 180."""
+    return F.when((lon >= -180.0) & (lon < 180.0), lon).otherwise(F.pmod(lon + 180.0, F.lit(360.0)) - 180.0)
+
+
+def _lon_cell(lon: str, cell_deg: float) -> Column:
+    return F.floor(_around(F.col(lon)) / F.lit(cell_deg))
+
+
 def _box_cells(boxes: DataFrame, cell_deg: float) -> DataFrame:
     g = F.lit(cell_deg)
     pad = F.lit(CELL_PAD)
     lat_cells = F.sequence(F.floor((F.col("min_lat") - pad) / g), F.floor((F.col("max_lat") + pad) / g))
-    lon_cells = F.when(F.col("min_lon").isNull(), F.array(F.lit(WIDE_CELL))).otherwise(
-        F.sequence(F.floor((F.col("min_lon") - pad) / g), F.floor((F.col("max_lon") + pad) / g))
+    west = F.col("min_lon") - pad
+    shift = _around(west) - west
+    west, east = west + shift, F.col("max_lon") + pad + shift
+
+    def cells(start: Column, end: Column) -> Column:
+        return F.sequence(F.floor(start / g), F.floor(end / g))
+
+    # what lies beyond 180 degrees comes again from -180 on
+    lon_cells = F.when(east < 180.0, cells(west, east)).otherwise(
+        F.array_union(cells(west, F.lit(180.0)), cells(F.lit(-180.0), F.least(east - 360.0, west)))
     )
+    lon_cells = F.when(F.col("min_lon").isNull(), F.array(F.lit(WIDE_CELL))).otherwise(lon_cells)
     return boxes.withColumn(CELL_LAT, F.explode(lat_cells)).withColumn(CELL_LON, F.explode(lon_cells))
 
 
@@ -61,7 +84,6 @@ def grid_join(
     lon: str,
     cell_deg: float,
     broadcast_limit: int = DEFAULT_BROADCAST_LIMIT,
-    salt: int = 8,
 ) -> tuple[DataFrame, JoinPlan]:
     """Candidate pairs of points and the boxes whose cells hold them.
 
@@ -79,7 +101,7 @@ def grid_join(
 
     g = F.lit(cell_deg)
     pts = points.where(valid_point(lat, lon)).withColumn(CELL_LAT, F.floor(F.col(lat) / g))
-    own_cell = F.floor(F.col(lon) / g)
+    own_cell = _lon_cell(lon, cell_deg)
     if n_wide:
         pts = pts.withColumn(CELL_LON, F.explode(F.array(own_cell, F.lit(WIDE_CELL))))
     else:
@@ -89,15 +111,14 @@ def grid_join(
         joined = pts.join(F.broadcast(box_cells), [CELL_LAT, CELL_LON], "inner")
         return joined.drop(CELL_LAT, CELL_LON), JoinPlan(n_cells, n_wide, True)
 
-    if salt > 1:
-        payload = [F.col(c) for c in points.columns]
-        pts = pts.withColumn(SALT, F.pmod(F.xxhash64(*payload), F.lit(salt)))
-        box_cells = box_cells.withColumn(SALT, F.explode(F.sequence(F.lit(0), F.lit(salt - 1)).cast("array<bigint>")))
-        keys = [CELL_LAT, CELL_LON, SALT]
+    cell = [CELL_LAT, CELL_LON]
+    if points.isStreaming:
+        pts = pts.withColumn(PART, F.pmod(F.xxhash64(*pts.columns), F.lit(STREAM_PARTS)))
+        box_cells = box_cells.withColumn(PART, F.explode(F.sequence(F.lit(0), F.lit(STREAM_PARTS - 1)).cast("array<bigint>")))
     else:
-        keys = [CELL_LAT, CELL_LON]
-    joined = pts.join(box_cells, keys, "inner")
-    return joined.drop(*keys), JoinPlan(n_cells, n_wide, False)
+        crowded = crowded_keys(pts, cell)
+        pts, box_cells = dealt(pts, crowded, cell), repeated(box_cells, crowded, cell)
+    return pts.join(box_cells, [*cell, PART], "inner").drop(*cell, PART), JoinPlan(n_cells, n_wide, False)
 
 
 def circle_boxes(sites: DataFrame, lat: str, lon: str, miles: float) -> DataFrame:
@@ -175,7 +196,7 @@ def without_site_within(
         & (F.floor(F.col(point_lat) / F.lit(cell_deg)) == F.col(CELL_LAT))
         & (haversine_miles(point_lat, point_lon, "_lat", "_lon") <= F.lit(miles))
     )
-    out = points.join(cells, near & (F.floor(F.col(point_lon) / F.lit(cell_deg)) == F.col(CELL_LON)), "left_anti")
+    out = points.join(cells, near & (_lon_cell(point_lon, cell_deg) == F.col(CELL_LON)), "left_anti")
     if stats["wide"]:
         # boxes around a pole hold every longitude
         out = out.join(cells, near & wide, "left_anti")

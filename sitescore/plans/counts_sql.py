@@ -8,6 +8,7 @@ from sitescore.plans.typed_views_sql import (
     CHI_LINES_SPLIT,
     CHI_RACKS_TYPED,
     IN_BOX,
+    IN_BOX_EDGES,
     SF_CRIMES_TYPED,
     SF_RACKS_TYPED,
 )
@@ -32,7 +33,7 @@ def _sf_counts(capacity_condition: str) -> str:
     return f"""
 WITH {SF_RACKS_TYPED}, {SF_CRIMES_TYPED}, {_SF_RECENT}
 SELECT s.address, s.name, {_SF_COUNT_COLUMNS}
-FROM sf_sites s JOIN recent i ON {IN_BOX}
+FROM sf_sites s JOIN recent i ON {IN_BOX_EDGES}
 WHERE {capacity_condition}
 GROUP BY s.address, s.name
 """
@@ -49,7 +50,7 @@ WITH {SF_RACKS_TYPED}, {SF_CRIMES_TYPED}, {_SF_RECENT},
 keys AS (SELECT DISTINCT address, name FROM sf_sites WHERE capacity >= 3),
 counts AS (
   SELECT s.address, s.name, {_SF_COUNT_COLUMNS}
-  FROM sf_sites s JOIN recent i ON {IN_BOX}
+  FROM sf_sites s JOIN recent i ON {IN_BOX_EDGES}
   WHERE s.capacity >= 3
   GROUP BY s.address, s.name
 )
@@ -67,7 +68,7 @@ dated AS (
     AND lat IS NOT NULL AND lon IS NOT NULL
 )
 SELECT s.address, s.name, i.year, {_SF_COUNT_COLUMNS}
-FROM sf_sites s JOIN dated i ON {IN_BOX}
+FROM sf_sites s JOIN dated i ON {IN_BOX_EDGES}
 WHERE s.capacity >= 3
 GROUP BY s.address, s.name, i.year
 """
@@ -143,7 +144,7 @@ thefts AS (
   WHERE incident_date IS NOT NULL AND category = 'LARCENY/THEFT' AND lat IS NOT NULL AND lon IS NOT NULL
 )
 SELECT s.address, s.name, i.month, CAST(count(*) AS BIGINT) AS larceny
-FROM sf_sites s JOIN thefts i ON {IN_BOX}
+FROM sf_sites s JOIN thefts i ON {IN_BOX_EDGES}
 WHERE s.capacity >= 3
 GROUP BY s.address, s.name, i.month
 """

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from sitescore.functions import csv_fields, point_from_text, strip_non_ascii
 from sitescore.session import run_path
 from sitescore.sources import Exports
-from sitescore.sources.csv_exports import register_csv_table, whole_records, write_escaped_csv
+from sitescore.sources.csv_exports import external_csv_table, whole_records, write_escaped_csv
 from sitescore.sources.raw import SF_RACK_COUNTS_SCHEMA, SF_RACKS_SCHEMA
 from sitescore.sources.sinks import replace_table
 
@@ -69,5 +69,5 @@ def sf_crime_exposure_by_placement(spark: SparkSession, data_dir: str) -> DataFr
     for table, schema in (("sf_racks", SF_RACKS_SCHEMA), ("sf_rack_counts", SF_RACK_COUNTS_SCHEMA)):
         path = run_path(spark, f"{table}_text")
         write_escaped_csv(exports.read(table), path)
-        register_csv_table(spark, f"{table}_text", path, schema)
+        external_csv_table(spark, f"{table}_text", path, schema)
     return spark.sql(EXPOSURE_BY_PLACEMENT)

@@ -96,8 +96,9 @@ SELECT request_id, position, site_id, address, round(distance, 6) AS distance, s
 """
 
 
-def _two(c: str) -> str:
-    return f"printf('%.2f', floor({c} * 100.0 + 0.5) / 100.0)"
+def _two(c: str, city: str) -> str:
+    half_up = f"floor({c} * 100.0 + 0.5) / 100.0"
+    return f"printf('%.2f', {half_up if city == 'chi' else c})"
 
 
 def _responses(city: str, label2: str, field2: str) -> str:
@@ -107,7 +108,7 @@ def _responses(city: str, label2: str, field2: str) -> str:
 formatted AS (
   SELECT request_id,
          list(['Address: ' || address, '{label2}' || CAST({field2} AS VARCHAR),
-               'Distance: ' || {_two("distance")}, 'Score: ' || {_two("score")}] ORDER BY position) AS spots
+               'Distance: ' || {_two("distance", city)}, 'Score: ' || {_two("score", city)}] ORDER BY position) AS spots
   FROM {city}_picks GROUP BY request_id
 ),
 near AS (SELECT DISTINCT request_id FROM {city}_cand)

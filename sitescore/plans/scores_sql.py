@@ -7,7 +7,7 @@ from sitescore.plans.counts_sql import (
     CHI_RACK_CRIME_COUNTS_BY_YEAR,
     SF_RACK_CRIME_COUNTS_BY_YEAR,
 )
-from sitescore.plans.typed_views_sql import CHI_RACKS_TYPED, IN_BOX, SF_CRIMES_TYPED, scored
+from sitescore.plans.typed_views_sql import CHI_RACKS_TYPED, IN_BOX_EDGES, SF_CRIMES_TYPED, scored
 
 SF_UPLOAD_SCORES = f"""
 WITH {scored("sf_rack_counts", "text")}
@@ -163,7 +163,7 @@ offenses AS (
 counts AS (
   SELECT s.lat, s.lon, s.address, COALESCE(SUM(i.stolen), 0)::BIGINT AS stolen,
          COALESCE(SUM(i.broken_into), 0)::BIGINT AS broken_into, COALESCE(SUM(i.vandalized), 0)::BIGINT AS vandalized
-  FROM places s LEFT JOIN offenses i ON {IN_BOX}
+  FROM places s LEFT JOIN offenses i ON {IN_BOX_EDGES}
   GROUP BY s.lat, s.lon, s.address
 ),
 ranked AS (

@@ -1,7 +1,10 @@
-"""The setup job: every raw export ingested, counted and scored, with every
-intermediate table written.
+"""The setup jobs.
 
-Order: type the four exports into Parquet tables (SF incidents partitioned
+The full one ingests, counts and scores every raw export, with every
+intermediate table written. The quick one keeps racks and uploaded counts as
+CSV tables and scores them without any crime data.
+
+Order of the full job: type the four exports into Parquet tables (SF incidents partitioned
 by year, CHI lines split into incidents and a quarantine); count crimes
 near racks for the documented coverage of each city from those stored
 tables; store the counts; score them; store the scores. Later stages read
@@ -30,6 +33,8 @@ from sitescore.sources import (
     typed_sf_crimes,
     typed_sf_racks,
 )
+from sitescore.sources.csv_exports import external_csv_table, write_escaped_csv
+from sitescore.sources.raw import SCHEMAS
 from sitescore.sources.sinks import replace_parquet, replace_table
 
 SF_MIN_SPACES = 3
@@ -73,3 +78,32 @@ def full_data_setup(spark: SparkSession, data_dir: str) -> DataFrame:
 
     counts = [df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("table"), "rows") for name, df in written]
     return reduce(DataFrame.unionByName, counts)
+
+
+def quick_data_setup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every rack of both cities with the score of its uploaded counts, as a later session reads them.
+
+    Racks and counts are kept as folders of CSV text, named as tables of the
+    catalog; the scores, one table per city, are made from the stored counts.
+    A rack with several score rows gets the lowest, one without any gets null.
+    """
+    exports = Exports(spark, data_dir)
+    for table in ("sf_racks", "chi_racks", "sf_rack_counts", "chi_rack_counts"):
+        path = run_path(spark, f"quick/{table}")
+        write_escaped_csv(exports.read(table), path)
+        external_csv_table(spark, f"quick_{table}", path, SCHEMAS[table])
+    for city, key in (("sf", ["address", "location"]), ("chi", ["address", "rack_id"])):
+        scored = score_counts(spark.table(f"quick_{city}_rack_counts"), "text")
+        replace_table(scored.select(*key, "score"), f"quick_{city}_scores")
+
+    later = spark.newSession()
+    lowest = F.min("score").alias("score")
+    sf_scores = later.table("quick_sf_scores").groupBy("address", F.col("location").alias("name")).agg(lowest)
+    chi_scores = later.table("quick_chi_scores").groupBy(F.col("rack_id").alias("site_id")).agg(lowest)
+    sf = typed_sf_racks(later.table("quick_sf_racks")).join(sf_scores, ["address", "name"], "left")
+    chi = typed_chi_racks(later.table("quick_chi_racks")).join(chi_scores, "site_id", "left")
+    return sf.select(
+        F.lit("sf").alias("city"), F.lit(None).cast("bigint").alias("site_id"), "address", "name", "lat", "lon", "score"
+    ).unionByName(
+        chi.select(F.lit("chi").alias("city"), "site_id", "address", F.lit(None).cast("string").alias("name"), "lat", "lon", "score")
+    )

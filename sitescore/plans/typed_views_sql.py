@@ -86,7 +86,11 @@ def requests_of(city: str) -> str:
 """
 
 
-# Counting box test of an incident (i) against a site (s).
+# Counting box tests of an incident (i) against a site (s): by the computed edges, and by distance.
+IN_BOX_EDGES = r"""i.lat BETWEEN s.lat - 0.1::DOUBLE / 69.0 AND s.lat + 0.1::DOUBLE / 69.0
+         AND i.lon BETWEEN s.lon - 0.1::DOUBLE / abs(cos(radians(s.lat)) * 69.0)
+                       AND s.lon + 0.1::DOUBLE / abs(cos(radians(s.lat)) * 69.0)"""
+
 IN_BOX = r"""abs(i.lat - s.lat) <= 0.1::DOUBLE / 69.0
          AND abs(i.lon - s.lon) <= 0.1::DOUBLE / abs(cos(radians(s.lat)) * 69.0)"""
 

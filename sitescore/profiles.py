@@ -56,6 +56,8 @@ class CityProfile:
     key: columns that identify a rack in counts and scores.
     larceny, robbery, vehicle: the exact category labels counted.
     after_date / after_year: incidents count only when strictly later.
+    computed_edges: incidents are compared with a box's computed edges, not by
+    their distance from the rack.
     """
 
     name: str
@@ -65,6 +67,7 @@ class CityProfile:
     vehicle: str
     after_date: str | None = None
     after_year: int | None = None
+    computed_edges: bool = False
 
     @property
     def categories(self) -> tuple[str, str, str]:
@@ -78,6 +81,7 @@ SF = CityProfile(
     robbery="ROBBERY",
     vehicle="VEHICLE THEFT",
     after_date="2013-01-01",
+    computed_edges=True,
 )
 
 CHI = CityProfile(
@@ -97,6 +101,7 @@ CAR_OFFENSES = CityProfile(
     robbery="broken_into",
     vehicle="vandalized",
     after_date="2013-01-01",
+    computed_edges=True,
 )
 
 METRICS = ("larceny", "robbery", "vehicle")

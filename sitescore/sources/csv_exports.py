@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from sitescore.sources.raw import CHI_RACKS_SCHEMA, SF_CRIMES_SCHEMA, SF_RACKS_SCHEMA
 from sitescore.sources.sinks import CSV_READ_OPTIONS, NULL_MARKER
@@ -77,15 +78,24 @@ def write_escaped_csv(df: DataFrame, path: str) -> None:
     df.select(F.concat_ws(",", *[quoted(c) for c in df.columns])).write.text(path)
 
 
-def register_csv_table(spark: SparkSession, name: str, path: str, schema: str) -> DataFrame:
-    """Name a folder of headerless CSV files as a table of this session, read in place.
+def external_csv_table(spark: SparkSession, name: str, path: str, schema: str) -> DataFrame:
+    """Name a folder of headerless CSV files as a table of the catalog, read in place.
 
-    A backslash escapes quotes and backslashes inside quoted fields.
+    A backslash escapes quotes and backslashes inside quoted fields. The table
+    outlives the session; with a lasting catalog, such as a Hive metastore, it
+    outlives the application too. A table of the same columns is pointed at the
+    new folder in one step.
     """
+    columns = StructType.fromDDL(schema)
+    if spark.catalog.tableExists(name):
+        if spark.table(name).schema == columns:
+            folder = path.replace("\\", "\\\\").replace("'", "\\'")
+            spark.sql(f"ALTER TABLE {name} SET LOCATION '{folder}'")
+            spark.catalog.refreshTable(name)
+            return spark.table(name)
+        spark.sql(f"DROP TABLE {name}")
     options = {**CSV_READ_OPTIONS, "escape": "\\", "lineSep": "\n"}
-    table = spark.read.schema(schema).options(**options).csv(path)
-    table.createOrReplaceTempView(name)
-    return table
+    return spark.catalog.createTable(name, path=path, source="csv", schema=columns, **options)
 
 
 def whole_records(lines: DataFrame) -> DataFrame:

@@ -45,16 +45,17 @@ CSV_READ_OPTIONS = {
 def replace_table(df: DataFrame, name: str) -> DataFrame:
     """Store ``df`` as the table ``name``, replacing the earlier one, and read it back.
 
-    Every run writes a folder of its own under the output folder, and the
-    catalog's external table is pointed at it once all rows are written. So
-    a failed run leaves the earlier table, and results that an earlier run
-    returned stay readable.
+    Every run writes a version of its own, a folder under the output folder.
+    The name is a view of the latest version, switched in one step once all
+    rows are written: it resolves at any time, a failed run leaves the earlier
+    version in place, and results that an earlier run returned stay readable.
     """
     spark = df.sparkSession
     path = run_path(spark, f"tables/{name}")
     df.write.parquet(path)
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
-    spark.catalog.createTable(name, path=path, source="parquet")
+    if spark.catalog.tableExists(name) and spark.catalog.getTable(name).tableType != "VIEW":
+        spark.sql(f"DROP TABLE {name}")  # a plain table can't become a view
+    spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM parquet.`{path}`")
     return spark.read.schema(df.schema).parquet(path)
 
 

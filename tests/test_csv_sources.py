@@ -21,7 +21,7 @@ from sitescore.sources.csv_exports import (
     read_chi_racks_csv,
     read_sf_crimes_csv,
     read_sf_racks_csv,
-    register_csv_table,
+    external_csv_table,
     sql_over_views,
     whole_records,
     write_escaped_csv,
@@ -90,7 +90,7 @@ def test_chi_racks_and_lines(spark, scratch):
 
 def test_external_table_and_sql_over_views(spark, scratch):
     folder = _file(scratch, "counts.csv", 'a,"x, y",3,2,1\nb,z,1,1,1\n')
-    table = register_csv_table(
+    table = external_csv_table(
         spark, "uploaded_counts", folder, "address string, location string, larceny bigint, robbery bigint, vehicle bigint"
     )
     assert table.count() == 2
@@ -114,7 +114,7 @@ def test_escaped_csv_keeps_any_text(spark, scratch):
     rows = [(i, rng.choice([None, "", "".join(rng.choices('ab",\\ \n\r#', k=6))]), "".join(rng.choices(' "\\,\n', k=3))) for i in range(2000)]
     path = os.path.join(scratch, f"escaped-{uuid.uuid4().hex[:8]}")
     write_escaped_csv(spark.createDataFrame(rows, "i int, a string, b string"), path)
-    table = register_csv_table(spark, "any_text", path, "i int, a string, b string")
+    table = external_csv_table(spark, "any_text", path, "i int, a string, b string")
     assert sorted(tuple(r) for r in table.collect()) == rows
 
 

@@ -5,10 +5,13 @@ from __future__ import annotations
 import csv
 import datetime as dt
 import io
+import math
+import random
+from decimal import ROUND_HALF_EVEN, Decimal
 
 import pytest
 
-from sitescore.functions import csv_fields, hour_of_day, parse_mdy, point_from_text, strip_non_ascii, two_decimals
+from sitescore.functions import csv_fields, hour_of_day, parse_mdy, point_from_text, strip_non_ascii, two_decimals, two_decimals_half_up
 
 TRICKY_LINES = [
     "a,b,c",
@@ -72,13 +75,21 @@ def test_strip_non_ascii_only_deletes(spark):
     "value,text",
     [(0.125, "0.13"), (0.0, "0.00"), (10.0, "10.00"), (2.675, "2.68"), (1.005, "1.00"), (0.2486, "0.25"), (9.994999, "9.99")],
 )
-def test_two_decimals_rounds_half_up(spark, value, text):
-    assert _one(spark, [value], "v double", two_decimals("v")) == [text]
+def test_two_decimals_half_up(spark, value, text):
+    assert _one(spark, [value], "v double", two_decimals_half_up("v")) == [text]
 
 
-def test_csv_fields_round_trip_random_well_formed_lines(spark):
-    import random
+def test_two_decimals_follow_the_exact_value(spark):
+    rng = random.Random(5)
+    values = [0.125, 0.375, 2.675, 1.005, 0.0, 10.0, 9.995, 0.615]
+    values += [rng.randrange(100_000) / 1000 for _ in range(3000)] + [rng.random() * 10 for _ in range(1000)]
+    values += [math.nextafter(rng.randrange(800) / 8, rng.choice([0, 99])) for _ in range(1000)]
+    got = _one(spark, values, "v double", two_decimals("v"))
+    assert got[:4] == ["0.12", "0.38", "2.67", "1.00"]
+    assert got == [str(Decimal(v).quantize(Decimal("0.01"), ROUND_HALF_EVEN)) for v in values]
+
 
+def test_csv_fields_round_trip_random_well_formed_lines(spark):
     rng = random.Random(7)
     alphabet = ["a", "b", "1", " ", ",", '"', "é", "(", ")", "-"]
 
