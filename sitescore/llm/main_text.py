@@ -8,9 +8,10 @@ over a threshold, a share of the ratios' deviation, mark content; the article
 or main block around them, or else the region (section, division, cell) they
 lie in, is kept with everything nested in it, in page order. What no reader
 takes for the article, such as menus, footers, adverts, forms and comments, is
-told by its element or class and never counts. A class doesn't tell if the
-element holds the page's main block or longest article, or most of the text of
-a page without either: then it names the layout around them.
+told by its element or class and never counts, but for the headings in an
+article's own header. A class or a form doesn't tell if the element holds the
+page's main block or longest article, or most of the text of a page without
+either: then it is the layout around them.
 """
 
 from __future__ import annotations
@@ -35,9 +36,14 @@ _BLOCKS = frozenset(
 )
 _REGIONS = frozenset("article body div main section td".split())
 _NEVER = frozenset(
-    "aside button canvas datalist dialog footer form head header iframe input menu nav noscript object script select style"
+    "aside button canvas datalist dialog footer head header iframe input menu nav noscript object script select style"
     " svg template textarea title".split()
 )
+#: What may stand in a page's head; anything else begins the body, with or without an end tag.
+_IN_HEAD = frozenset("base link meta noscript script style template title".split())
+#: Their end tags close whatever was left open inside.
+_CLOSING = _REGIONS | frozenset("aside footer form header nav".split())
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _SIDE = re.compile(
     r"(?:^|[\s_-])(?:ad|ads|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|header|masthead|menu"
@@ -56,7 +62,8 @@ class _Lines(HTMLParser):
         self._lines: list[tuple[list[tuple[str, int]], int, int]] = []
         self._text: list[tuple[str, int]] = []  # with the innermost element whose name tells it aside
         self._tags = 0
-        self._open: list[tuple[str, int, bool, int, int]] = []  # element, region, whether it is left out, named aside, article
+        # element, region, whether it is left out (a string if headings inside are not), named aside, article
+        self._open: list[tuple[str, int, bool | str, int, int]] = []
         #: Of each region, the one around it, and the one that is kept if a line of this is content.
         self.around, self.block = [0], [0]
         self.bodies = {0}
@@ -99,6 +106,8 @@ class _Lines(HTMLParser):
         return lines
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if self._open and self._open[-1][0] == "head" and tag not in _IN_HEAD:
+            self._open.pop()
         _, region, left_out, aside, article = self._open[-1] if self._open else ("", 0, False, 0, 0)
         if tag in _BLOCKS:
             self._end_line()
@@ -109,15 +118,19 @@ class _Lines(HTMLParser):
             self._text.append((" ", aside))
         if tag in _VOID:
             return
-        if not left_out:
+        if left_out == "heading" and tag in _HEADINGS:
+            left_out = False
+        elif not left_out:
             named = dict(attrs)
-            side = bool(_SIDE.search(f"{named.get('class') or ''} {named.get('id') or ''}"))
+            side = tag == "form" or bool(_SIDE.search(f"{named.get('class') or ''} {named.get('id') or ''}"))
             left_out = tag in _NEVER or (named.get("role") or "").lower() in _SIDE_ROLES
             if tag == "main" and not left_out:
                 self._mains.append(aside)
             elif tag == "article" and not side and not article:
                 article = len(self._articles)
                 self._articles.append((0, aside))
+            elif tag == "header" and article:
+                left_out = "heading"
             elif side and tag not in ("html", "body", "article"):
                 self._outer.append(aside)
                 self._chars.append(0)
@@ -143,10 +156,12 @@ class _Lines(HTMLParser):
             if self._open[i][0] == tag:
                 del self._open[i:]
                 return
-            if tag not in _REGIONS and self._open[i][0] in _REGIONS:
+            if tag not in _CLOSING and self._open[i][0] in _REGIONS:
                 return  # a stray end tag doesn't close what lies around it
 
     def handle_data(self, data: str) -> None:
+        if self._open and self._open[-1][0] == "head" and not data.isspace():
+            self._open.pop()
         _, _, left_out, aside, article = self._open[-1] if self._open else ("", 0, False, 0, 0)
         if not left_out:
             self._text.append((data, aside))

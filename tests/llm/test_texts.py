@@ -180,6 +180,23 @@ def test_main_text_keeps_all_parts_of_an_article():
             assert text.startswith("A long") and "Other" not in text and "Nice" not in text
 
 
+def test_main_text_of_pages_with_loose_markup():
+    # the pages are made up for this test
+    story = "<p>" + "A long paragraph of the story, with many words and no tags in it. " * 5 + "</p>"
+    want = main_text(f"<body>{story * 2}</body>")
+    assert want.count("\n") == 1
+    menu = "<a href=1>Home</a><a href=2>News</a>"
+    assert main_text(f"<html><head><title>T</title><meta charset=utf-8><body>{story * 2}") == want
+    assert main_text(f"<head><title>T</title>{story * 2}") == want
+    assert main_text(f'<body><form action="/"><input name=state>{story * 2}</form></body>') == want
+    assert main_text(f"<body><form><label>Your name and the mail address</label><input></form>{story * 2}</body>") == want
+    for side in ("nav", "aside"):
+        for inner in ("<div>", "<table><tr><td>", "<section><div>"):
+            assert main_text(f"<body><{side}>{inner}{menu}</{side}><div>{story * 2}</div></body>") == want
+    header = "<header><h1>The <i>headline</i></h1><time>Monday</time><a>Share</a></header>"
+    assert main_text(f"<body><header><h1>Site</h1></header><article>{header}{story * 2}</article></body>") == "The headline\n" + want
+
+
 def test_rebalancing_moves_little():
     random.seed(8)
     sizes = [{"slot": i, "parts": 1, "part": 0, "bytes": random.randint(1, 100)} for i in range(500)]
