@@ -67,15 +67,33 @@ def test_licences(docs, nothing):
     assert licences.find_licences(nothing).count() == 0
 
 
-def test_shards(docs, nothing):
-    rows, slot_map = sharding.assign_shards(docs, shards=3, slots=16)
+def test_shards(spark, docs, nothing, tmp_path):
+    rows, slot_map = sharding.assign_shards(docs, str(tmp_path / "map"), shards=3, slots=16)
     rows = rows.collect()
     assert len(rows) == docs.count() and {r["version"] for r in slot_map.collect()} == {1}
     for shard in {r["shard"] for r in rows}:
         positions = sorted(r["position"] for r in rows if r["shard"] == shard)
         assert positions == list(range(len(positions)))
     assert len({r["shard"] for r in rows if r["doc_id"] in (8, 9)}) == 1
-    assert sharding.assign_shards(nothing)[0].count() == 0
+    assert sharding.assign_shards(nothing, str(tmp_path / "none"))[0].count() == 0
+
+
+def test_only_a_text_over_its_share_is_split_and_the_map_is_edited(spark, tmp_path):
+    def texts(more):
+        rows = [(i, f"text {i // 2} " * 3) for i in range(2000)] + [(10_000 + i, "the same text " * 3) for i in range(400)]
+        return spark.createDataFrame(rows + [(20_000 + i, f"new {i}") for i in range(more)], "doc_id long, text string").repartition(3)
+
+    placed = []
+    for more in (0, 300):
+        rows, slot_map = sharding.assign_shards(texts(more), str(tmp_path / "map"), shards=4, slots=8)
+        rows = {r["doc_id"]: r for r in rows.collect()}
+        placed.append({i: r["shard"] for i, r in rows.items()})
+        assert all(rows[i]["shard"] == rows[i + 1]["shard"] for i in range(0, 2000, 2))
+        assert {r["version"] for r in slot_map.collect()} == {len(placed)}
+        sizes = [sum(r["size"] for r in rows.values() if r["shard"] == shard) for shard in range(4)]
+        assert max(sizes) < 1.6 * min(sizes)
+    assert sum(placed[0][i] != placed[1][i] for i in placed[0]) < 0.5 * len(placed[0])
+    assert {r["version"] for r in sharding.latest_map(spark, str(tmp_path / "map"))} == {2}
 
 
 def test_token_counts(docs, nothing):
