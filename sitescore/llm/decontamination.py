@@ -5,6 +5,8 @@ at least n + 1 - q * (k + 1) of its q-grams, and they lie on at most k + 1
 neighbouring diagonals (place in the document minus place in the passage). So
 shared q-grams are counted in overlapping bands of diagonals, only bands that
 reach the bound are looked at again, and a banded alignment gives the edits.
+Where a passage repeats itself, as a row of dashes does, equal q-grams within a
+band's width stand for one, so a place in a document meets few of them.
 
 Letter case of A-Z and the kind of white space don't matter. Lengths and edits
 are counted in UTF-8 bytes.
@@ -12,6 +14,7 @@ are counted in UTF-8 bytes.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -29,6 +32,8 @@ BLOCK_BYTES = 8_000_000
 
 _FOLD = bytes.maketrans(bytes(range(65, 91)) + b"\t\n\x0b\f\r", bytes(range(97, 123)) + b" " * 5)
 _CHUNK = 2_000_000
+#: Pairs of equal q-grams that are counted at a time.
+_PAIRS = 1_000_000
 _FILTER_BITS = 22
 
 
@@ -83,6 +88,10 @@ class PassageIndex:
 
     def __init__(self, passages: list[tuple[int, str]]):
         self.items = [(item_id, _folded(text).strip()) for item_id, text in passages]
+        self.short: dict[str, list[int]] = {}
+        for item_id, text in self.items:
+            if 0 < len(text) < GRAM:
+                self.short.setdefault(text.decode("latin-1"), []).append(item_id)
         self.items = [(item_id, text) for item_id, text in self.items if len(text) >= GRAM]
         lengths = np.array([len(text) for _, text in self.items], dtype=np.int64)
         # as many edits as the rate allows, but never so many that no q-gram need be shared
@@ -90,36 +99,70 @@ class PassageIndex:
         self.bound = lengths + 1 - GRAM * (self.edits + 1)
         grams = [_grams(np.frombuffer(text, dtype=np.uint8)) for _, text in self.items]
         keys = np.concatenate(grams) if grams else np.empty(0, dtype=np.uint32)
+        item = np.repeat(np.arange(len(grams)), [len(g) for g in grams])
+        place = np.concatenate([np.arange(len(g)) for g in grams]) if grams else np.empty(0, dtype=np.int64)
         order = np.argsort(keys, kind="stable")
-        self.keys = keys[order]
-        self.item = np.repeat(np.arange(len(grams)), [len(g) for g in grams])[order]
-        self.place = np.concatenate([np.arange(len(g)) for g in grams])[order] if grams else self.keys.astype(np.int64)
+        keys, item, place = keys[order], item[order], place[order]
+        # of equal q-grams less than a band's width apart, the first stands for all
+        block = place // (self.edits[item] + 1) if grams else place
+        fresh = np.ones(len(keys), dtype=bool)
+        fresh[1:] = (keys[1:] != keys[:-1]) | (item[1:] != item[:-1]) | (block[1:] != block[:-1])
+        self.keys, self.item, self.place = keys[fresh], item[fresh], place[fresh]
+        self.stands_for_more = np.diff(np.append(np.flatnonzero(fresh), len(keys))) > 1
         self.known = np.zeros(1 << _FILTER_BITS, dtype=bool)
         self.known[self.keys >> np.uint32(32 - _FILTER_BITS)] = True
 
-    def find(self, texts: list[str]) -> Iterator[tuple[int, int, int, int, int]]:
-        """(text number, item_id, start, end, edits) of every passage found; places are in characters."""
-        if not self.items:
+    def _find_short(self, folded: list[bytes]) -> Iterator[tuple[int, int, int, int, int]]:
+        """Passages too short for a q-gram, as whole words and without edits."""
+        if not self.short:
             return
-        folded = [_folded(text) for text in texts]
-        data = b"\0".join(folded)
-        starts = np.cumsum([0] + [len(f) + 1 for f in folded])
+        longest_first = sorted(self.short, key=len, reverse=True)
+        words = re.compile(r"(?<![0-9a-z\x80-\xff])(?=(" + "|".join(map(re.escape, longest_first)) + r")(?![0-9a-z\x80-\xff]))")
+        for number, text in enumerate(folded):
+            for match in words.finditer(text.decode("latin-1")):
+                start = len(text[: match.start()].decode("utf-8", "ignore"))
+                end = start + len(match[1].encode("latin-1").decode("utf-8", "ignore"))
+                for item_id in self.short[match[1]]:
+                    yield number, item_id, start, end, 0
+
+    def _count_bands(self, data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Passage, band of diagonals and number of shared q-grams, wherever there are any."""
         grams = _grams(np.frombuffer(data, dtype=np.uint8))
         at = np.flatnonzero(self.known[grams >> np.uint32(32 - _FILTER_BITS)])
         first = np.searchsorted(self.keys, grams[at])
         count = np.searchsorted(self.keys, grams[at], side="right") - first
         at, first, count = at[count > 0], first[count > 0], count[count > 0]
-        hit = np.arange(count.sum()) + np.repeat(first - np.concatenate(([0], np.cumsum(count)[:-1])), count)
-        item = self.item[hit]
-        diagonal = np.repeat(at, count) - self.place[hit] + max((len(t) for _, t in self.items))
-        # bands are two widths wide and start every width, so any width of neighbouring diagonals lies within one
-        width = self.edits[item] + 1
-        band = np.concatenate((diagonal // width, diagonal // width - 1))
-        key = np.concatenate((item, item)) * (len(data) * 2 + 1_000_000) + band + 1
-        keys, shared = np.unique(key, return_counts=True)
-        item, band = keys // (len(data) * 2 + 1_000_000), keys % (len(data) * 2 + 1_000_000) - 1
+        longest, span = max(len(t) for _, t in self.items), len(data) * 2 + 1_000_000
+        keys, shared = np.empty(0, dtype=np.int64), np.empty(0, dtype=np.int64)
+        ends = np.cumsum(count)
+        low = 0
+        while low < len(at):
+            before = ends[low - 1] if low else 0
+            high = max(low + 1, int(np.searchsorted(ends, before + _PAIRS, side="right")))
+            n = count[low:high]
+            hit = np.arange(n.sum()) + np.repeat(first[low:high] - (ends[low:high] - n - before), n)
+            item = self.item[hit]
+            # bands are two widths wide and start every width, so any width of neighbouring diagonals lies within one
+            band = (np.repeat(at[low:high], n) - self.place[hit] + longest) // (self.edits[item] + 1)
+            key = item * span + band + 2
+            # the q-grams that this one stands for lie up to a width further down
+            key, n = np.unique(np.concatenate((key, key - 1, key[self.stands_for_more[hit]] - 2)), return_counts=True)
+            keys, where = np.unique(np.concatenate((keys, key)), return_inverse=True)
+            shared = np.bincount(where, weights=np.concatenate((shared, n)), minlength=len(keys)).astype(np.int64)
+            low = high
+        return keys // span, keys % span - 2, shared
+
+    def find(self, texts: list[str]) -> Iterator[tuple[int, int, int, int, int]]:
+        """(text number, item_id, start, end, edits) of every passage found; places are in characters."""
+        folded = [_folded(text) for text in texts]
+        yield from self._find_short(folded)
+        if not self.items:
+            return
+        data = b"\0".join(folded)
+        starts = np.cumsum([0] + [len(f) + 1 for f in folded])
+        item, band, shared = self._count_bands(data)
         enough = shared >= self.bound[item]
-        longest = max((len(t) for _, t in self.items))
+        longest = max(len(t) for _, t in self.items)
         found: dict[tuple[int, int], list[tuple[int, int, int]]] = {}
         for i, b in zip(item[enough].tolist(), band[enough].tolist()):
             item_id, passage = self.items[i]
@@ -176,7 +219,7 @@ def find_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     docs needs ``doc_id`` and ``text``, benchmark ``item_id`` and ``text``.
     Returns ``doc_id``, ``item_id``, ``start`` and ``end`` (characters of the
     document's text), ``edits`` and ``found_text``. Null and empty texts match
-    nothing, nor do passages under ten bytes, which chance alone would find.
+    nothing. Passages under ten bytes are found as whole words, without edits.
     Repeated document rows give their matches once more. A benchmark of more
     than 8 MB is searched in blocks, with one scan of the documents for each.
     """
@@ -195,7 +238,12 @@ def benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """``docs`` without those that hold a benchmark passage."""
+    """``docs`` without those that hold a benchmark passage.
+
+    Passages under ten bytes, single words such as an answer "yes", say nothing
+    about where a text comes from and don't count here.
+    """
+    benchmark = benchmark.where(F.octet_length(F.trim("text")) >= GRAM)
     for block in _blocks(benchmark):
         docs = keep_rows(docs, _clean_test(block))
     return docs

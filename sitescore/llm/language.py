@@ -110,12 +110,12 @@ def _places(known: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarr
 
 
 def _scorer(trees: list[tuple[np.ndarray, np.ndarray]]) -> Callable:
-    """Gives the number of each text's best language, -1 if it has none, and that language's share."""
+    """Gives the number of each text's best language, -1 if it has none, that language's share, and its bits for a byte."""
     costs = CodeLengths(trees) if trees else None
 
     def score(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         readable = [i for i, t in enumerate(texts) if t and costs is not None and any(map(str.isalpha, t))]
-        best, share = np.full(len(texts), -1), np.zeros(len(texts))
+        best, share, rate = np.full(len(texts), -1), np.zeros(len(texts)), np.zeros(len(texts))
         for chunk in in_chunks([texts[i] for i in readable], _CHUNK):
             at = [readable[i] for i in chunk]
             code, starts, ends = _contexts([texts[i] for i in at])
@@ -123,9 +123,9 @@ def _scorer(trees: list[tuple[np.ndarray, np.ndarray]]) -> Callable:
                 sum(costs(code[k : min(k + _CHUNK, b)]).sum(axis=0, dtype=np.float64) for k in range(a, b, _CHUNK))
                 for a, b in zip(starts, ends)
             ])
-            best[at] = bits.argmin(axis=1)
+            best[at], rate[at] = bits.argmin(axis=1), bits.min(axis=1) / np.maximum(np.array(ends) - np.array(starts), 1)
             share[at] = 1 / np.exp2(np.maximum(bits.min(axis=1, keepdims=True) - bits, -1000)).sum(axis=1)
-        return best, share
+        return best, share, rate
 
     return score
 
@@ -168,7 +168,7 @@ def identify_language(docs: DataFrame, training: DataFrame) -> DataFrame:
     def predict(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         score = scorer()
         for frame in frames:
-            best, share = score(frame["text"].tolist())
+            best, share, _ = score(frame["text"].tolist())
             names = [languages[i] if i >= 0 else UNKNOWN for i in best]
             yield pd.DataFrame({"doc_id": frame["doc_id"], "lang_pred": names, "score": share})
 
@@ -184,11 +184,21 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def keep_identified(docs: DataFrame, training: DataFrame) -> DataFrame:
-    """``docs`` without those whose text has no recognisable language."""
+    """``docs`` without those whose text is in no recognisable language.
+
+    These are texts without a letter, and texts for which the best language
+    needs over eight bits a byte, more than the plain bytes take: what it has
+    learned is no help with them.
+    """
     _, scorer = _learn(training)
 
     def make_test() -> Callable[[list], list[bool]]:
         score = scorer()
-        return lambda texts: (score(texts)[0] >= 0).tolist()
+
+        def test(texts: list[str | None]) -> list[bool]:
+            best, _, rate = score(texts)
+            return ((best >= 0) & (rate <= 8)).tolist()
+
+        return test
 
     return keep_rows(docs, make_test)

@@ -1,6 +1,7 @@
 """The operators as Spark jobs, over small tables that the tests build and the smallest given ones."""
 
 import os
+import textwrap
 
 import pytest
 from pyspark.sql import functions as F
@@ -67,6 +68,25 @@ def test_licences(docs, nothing):
     assert licences.find_licences(nothing).count() == 0
 
 
+def test_licences_inside_longer_texts(spark):
+    mit = next(text for name, text in licences.TEMPLATES if name == "MIT" and len(text) > 200)
+    filler = "def main(argument): return the value of it\n" * 200
+    wrapped = "\n".join("# " + line for line in textwrap.wrap(mit, 78))
+    texts = {
+        1: "Copyright 2020 Foo. Released under the MIT License.",
+        2: f"{filler}{wrapped}\n{filler}",
+        3: f"{filler}Some words. Licensed under the BSD 3-Clause License. Licensed under CC BY 4.0. More words\n" + "x " * 50_000,
+        4: "The permission of the license was granted to no person.",
+        5: "Released under the MIT License.",
+        6: mit.replace("substantial", "").replace(". ", ".\n"),
+    }
+    rows = licences.find_licences(spark.createDataFrame(list(texts.items()), "doc_id long, text string")).collect()
+    assert sorted((r["doc_id"], r["line"], r["licence"]) for r in rows) == [
+        (1, 1, "MIT"), (2, 201, "MIT"), (3, 201, "BSD-3-Clause"), (3, 201, "CC-BY-4.0"), (5, 1, "MIT"), (6, 1, "MIT"),
+    ]
+    assert next(r["matched_text"] for r in rows if r["doc_id"] == 2) == wrapped
+
+
 def test_shards(spark, docs, nothing, tmp_path):
     rows, slot_map = sharding.assign_shards(docs, str(tmp_path / "map"), shards=3, slots=16)
     rows = rows.collect()
@@ -117,6 +137,15 @@ def test_language_accuracy_on_held_out_documents(spark, sf01, docs, nothing):
     assert {r["lang_pred"] for r in language.identify_language(docs, nothing).collect()} == {"und"}
 
 
+def test_texts_in_no_learned_language_are_dropped(spark, sf01):
+    docs = read_table(spark, sf01, "documents")
+    odd = ["Это русский текст, который модель никогда не видела.", "1234", None, "Tämä on suomenkielinen teksti jota malli ei ole nähnyt."]
+    rows = spark.createDataFrame([(-i, text) for i, text in enumerate(odd)], "doc_id long, text string")
+    kept = language.keep_identified(docs.select("doc_id", "text").unionByName(rows), docs)
+    assert kept.where("doc_id <= 0").where("doc_id < 0 OR text LIKE 'Это%'").count() == 0
+    assert kept.count() == docs.where(F.col("text").rlike(r"\p{L}")).count()
+
+
 def test_a_language_with_mostly_copies_is_learned(spark):
     # made-up words: the second language uses three of the first one's five letters
     made = "concat_ws(' ', transform(sequence(1, 30), i -> translate(conv(abs(hash(id, i)), 10, 5), '01234', '{}'))) AS text"

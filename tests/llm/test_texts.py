@@ -119,6 +119,14 @@ def test_passages_are_found_with_edits_and_not_by_chance():
     assert 0 < found[2, 7][2] <= 5
 
 
+def test_repetitive_and_short_passages():
+    index = PassageIndex([(1, "-" * 500), (2, "=-" * 150), (3, "yes"), (4, "été")])
+    texts = ["-" * 20_000, "ab " + "-" * 300 + "x" + "-" * 210, "=-" * 160, "Oh yes! yesterday, YES été étés"]
+    found = [(number, item, edits) for number, item, _, _, edits in index.find(texts)]
+    assert found.count((0, 1, 0)) >= 30 and (1, 1, 1) in found and (2, 2, 0) in found
+    assert sorted((item, start, end) for number, item, start, end, _ in index.find(texts) if number == 3) == [(3, 3, 6), (3, 19, 22), (4, 23, 26)]
+
+
 def test_code_lengths_are_probabilities():
     made = np.random.default_rng(1)
     trees = [(codes, made.integers(1, 9, len(codes))) for codes in (np.unique(made.integers(0, SYMBOLS**4, 500)) for _ in range(2))]
