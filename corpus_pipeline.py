@@ -40,7 +40,7 @@ def without_benchmarks(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
 
 
 def packed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    return pack_documents(docs, os.environ["TOKENIZER_DIR"])
+    return pack_documents(docs, os.environ["TOKENIZER_DIR"], with_ids=True)
 
 
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [
