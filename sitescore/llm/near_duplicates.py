@@ -147,6 +147,7 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
         .withColumn("block", block)
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .select("bucket", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "doc_id")
+        .distinct()  # rows that repeat a doc_id would meet each other's copies
     )
     keys = ["bucket", "low", "high"]
     links = stored(
