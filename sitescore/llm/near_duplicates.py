@@ -20,12 +20,12 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sitescore.llm.shingles import band_keys, mix, shingle_set, super_minhash
-from sitescore.llm.tables import read_table, stored, without_ids
+from sitescore.llm.tables import in_parts, read_table, stored, without_ids
 from sitescore.operators.components import connected_components
 
 SLOTS = 200
@@ -37,25 +37,24 @@ SHINGLES_PER_BLOCK = 1_000_000
 _SKETCH_SCHEMA = "doc_id long, n_shingles long, set_a long, set_b long, bands array<long>"
 
 
-def _sketches(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for frame in frames:
-        for start in range(0, len(frame), 1000):
-            part = frame.iloc[start : start + 1000]
-            sets = [shingle_set(text) for text in part["text"]]
-            full = [i for i, s in enumerate(sets) if len(s)]
-            bands: list = [None] * len(sets)
-            keys = band_keys(super_minhash([sets[i] for i in full], SLOTS), ROWS_PER_BAND) if full else []
-            for i, row in zip(full, keys):
-                bands[i] = row
-            yield pd.DataFrame(
-                {
-                    "doc_id": part["doc_id"].to_numpy(),
-                    "n_shingles": [len(s) for s in sets],
-                    "set_a": [int(np.bitwise_xor.reduce(mix(s)).view(np.int64)) if len(s) else 0 for s in sets],
-                    "set_b": [int(s.sum(dtype=np.uint64).view(np.int64)) if len(s) else 0 for s in sets],
-                    "bands": bands,
-                }
-            )
+def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in in_parts(batches):
+        sets = [shingle_set(text) for text in batch.column("text").to_pylist()]
+        full = [i for i, s in enumerate(sets) if len(s)]
+        bands: list = [None] * len(sets)
+        keys = band_keys(super_minhash([sets[i] for i in full], SLOTS), ROWS_PER_BAND) if full else []
+        for i, row in zip(full, keys):
+            bands[i] = row
+        yield pa.RecordBatch.from_arrays(
+            [
+                batch.column("doc_id"),
+                pa.array([len(s) for s in sets], pa.int64()),
+                pa.array([int(np.bitwise_xor.reduce(mix(s)).view(np.int64)) if len(s) else 0 for s in sets], pa.int64()),
+                pa.array([int(s.sum(dtype=np.uint64).view(np.int64)) if len(s) else 0 for s in sets], pa.int64()),
+                pa.array(bands, pa.list_(pa.int64())),
+            ],
+            names=["doc_id", "n_shingles", "set_a", "set_b", "bands"],
+        )
 
 
 def find_links(ids: np.ndarray, sets: list[np.ndarray], min_percent: int = MIN_PERCENT) -> list[tuple[int, int]]:
@@ -91,16 +90,16 @@ def find_links(ids: np.ndarray, sets: list[np.ndarray], min_percent: int = MIN_P
     return links
 
 
-def _search_buckets(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _search_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Rows arrive sorted by bucket and block; each run of equal keys is searched as a whole."""
     key, ids, sets = None, [], []
 
-    def links() -> pd.DataFrame:
-        found = find_links(np.array(ids), sets) if len(ids) > 1 else []
-        return pd.DataFrame(found, columns=["src", "dst"], dtype="int64")
+    def links() -> pa.RecordBatch:
+        found = find_links(np.array(ids), sets)
+        return pa.RecordBatch.from_arrays([pa.array([link[end] for link in found], pa.int64()) for end in (0, 1)], names=["src", "dst"])
 
-    for frame in frames:
-        for bucket, low, high, doc_id, text in frame.itertuples(index=False, name=None):
+    for batch in in_parts(batches):
+        for bucket, low, high, doc_id, text in zip(*(column.to_pylist() for column in batch.columns)):
             if (bucket, low, high) != key:
                 if len(ids) > 1:
                     yield links()
@@ -122,7 +121,7 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     group: its component_id is null and it is kept.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    sketches = stored(texts.mapInPandas(_sketches, _SKETCH_SCHEMA), "sketches")
+    sketches = stored(texts.mapInArrow(_sketches, _SKETCH_SCHEMA), "sketches")
     linked = sketches.where("n_shingles > 0 AND doc_id IS NOT NULL")
     copies = linked.groupBy("set_a", "set_b").agg(F.min("doc_id").alias("class_id"), F.count("*").alias("n"))
     copies = stored(copies.where("n > 1").drop("n"), "copies")
@@ -153,7 +152,7 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     links = stored(
         placed.join(texts, "doc_id").select(*keys, "doc_id", "text")
         .repartition(*keys).sortWithinPartitions(*keys)
-        .mapInPandas(_search_buckets, "src long, dst long").distinct(),
+        .mapInArrow(_search_buckets, "src long, dst long").distinct(),
         "links",
     )
     ends = links.select(F.col("src").alias("id")).union(links.select(F.col("dst").alias("id"))).distinct()

@@ -54,8 +54,8 @@ def super_minhash(sets: list[np.ndarray], slots: int) -> np.ndarray:
     sizes = np.array([len(s) for s in sets], dtype=np.int64)
     start = 0
     while start < len(sets):
-        # as many sets together as keep the visiting orders in a few dozen MB
-        end = start + max(1, int(np.searchsorted(np.cumsum(sizes[start:]), 200_000, side="right")))
+        # as many sets together as keep the visiting orders in 10 MB
+        end = start + max(1, int(np.searchsorted(np.cumsum(sizes[start:]), 50_000, side="right")))
         _fill(signature[start:end], np.concatenate(sets[start:end]), np.repeat(np.arange(end - start), sizes[start:end]))
         start = end
     return signature

@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from sitescore.session import checkpoint_dir
 
 HELD_OUT_FOLDS = 5
+#: Rows whose texts a task holds as Python objects at a time.
+ROWS_AT_A_TIME = 500
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -48,6 +50,13 @@ def in_chunks(texts: list[str], most: int) -> Iterator[list[int]]:
         yield chunk
 
 
+def in_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in small batches, so that their texts take little memory."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, ROWS_AT_A_TIME):
+            yield batch.slice(start, ROWS_AT_A_TIME)
+
+
 def keep_rows(docs: DataFrame, make_test: Callable[[], Callable[[list], list[bool]]]) -> DataFrame:
     """Rows of ``docs`` whose text passes a test; no column is touched and nothing is shuffled.
 
@@ -56,7 +65,7 @@ def keep_rows(docs: DataFrame, make_test: Callable[[], Callable[[list], list[boo
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         test = make_test()
-        for batch in batches:
+        for batch in in_parts(batches):
             yield batch.filter(pa.array(test(batch.column("text").to_pylist()), type=pa.bool_()))
 
     return docs.mapInArrow(keep, docs.schema)
