@@ -17,6 +17,13 @@ def parse_mdy(c: Column | str) -> Column:
     return F.when(c.rlike(MDY_SHAPE), F.try_to_date(c, "M/d/yyyy"))
 
 
+def wall_clock(date: Column | str, time: Column | str) -> Column:
+    """Local date and time of an incident, without a time zone; null unless both are real."""
+    time = F.col(time) if isinstance(time, str) else time
+    minutes = F.when(time.rlike(HHMM_SHAPE), F.substring(time, 4, 2).cast("int"))
+    return parse_mdy(date).cast("timestamp_ntz") + F.make_dt_interval(F.lit(0), hour_of_day(time), minutes)
+
+
 def hour_of_day(c: Column | str) -> Column:
     """Hour of an ``HH:mm`` time, null when the text is not a valid time."""
     c = F.col(c) if isinstance(c, str) else c

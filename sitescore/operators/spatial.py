@@ -165,6 +165,34 @@ def within_miles(
     )
 
 
+def streams_within_miles(
+    points: DataFrame,
+    sites: DataFrame,
+    *,
+    point_lat: str,
+    point_lon: str,
+    site_lat: str,
+    site_lon: str,
+    miles: float,
+    same: list[str],
+) -> DataFrame:
+    """``within_miles`` for two streams, whose rows must also agree in the ``same`` columns.
+
+    Streams can't be measured first, so both sides are always spread by cell and
+    ``same``; columns that vary, such as a date, keep single cells from crowding.
+    """
+    cell_deg = cell_size_for_miles(miles)
+    own_cell, wide = _lon_cell(point_lon, cell_deg), F.lit(WIDE_CELL)
+    # only points beside a pole can lie in a box that holds every longitude
+    lon_cells = F.when(F.abs(point_lat) + 2 * cell_deg >= 90.0, F.array(own_cell, wide)).otherwise(F.array(own_cell))
+    cells = points.where(valid_point(point_lat, point_lon)).withColumn(CELL_LAT, F.floor(F.col(point_lat) / F.lit(cell_deg)))
+    pairs = cells.withColumn(CELL_LON, F.explode(lon_cells)).join(
+        _box_cells(circle_boxes(sites, site_lat, site_lon, miles), cell_deg), [*same, CELL_LAT, CELL_LON]
+    )
+    pairs = pairs.withColumn("distance", haversine_miles(point_lat, point_lon, site_lat, site_lon))
+    return pairs.where(F.col("distance") <= F.lit(miles)).drop(CELL_LAT, CELL_LON, "min_lat", "max_lat", "min_lon", "max_lon")
+
+
 def without_site_within(
     points: DataFrame,
     sites: DataFrame,

@@ -18,6 +18,9 @@ EARTH_RADIUS_MILES = 3956.0
 SEARCH_MILES = 0.25
 TOP_K = 5
 
+# SF reports give local time.
+SF_TIME_ZONE = "America/Los_Angeles"
+
 NO_RACK_MESSAGE = "No nearby bike racks found."
 
 # SF crime descriptions of bicycle thefts, used by the bicycle reports.
