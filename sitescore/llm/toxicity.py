@@ -1,16 +1,18 @@
 """Toxicity by compression distance: which of two zstandard dictionaries shortens a text more?
 
-Both dictionaries end in the same common words of ordinary text, so ordinary
-text costs the same with either. Before them, the toxic dictionary has the
-word parts that mark toxic text: those found in many toxic documents and in
-hardly any ordinary one. In the ordinary dictionary padding takes their place,
-which keeps all distances equal. Texts are compressed in windows of a few
-words; how many bytes the toxic dictionary saves, on average over the windows
-and in the best of them, goes into a logistic curve fitted to the labels.
+One dictionary is trained on toxic documents, the other on ordinary ones. Each
+begins with what marks its own class: byte sequences found far more often in
+its documents than in the other's, too often for chance. Both end in the words
+that the classes share, in the same order, so these cost the same with either.
+Whole texts are compressed in windows of a few words. The bytes that the toxic
+dictionary saves, on average over the text and in its strongest run of windows,
+go into a logistic curve fitted to the labels; so a toxic passage counts even
+in a long text that is otherwise clean.
 """
 
 from __future__ import annotations
 
+import math
 import re
 from collections import Counter
 from collections.abc import Callable, Iterator
@@ -18,7 +20,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pandas as pd
 import zstandard
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sitescore.llm.tables import is_held_out, keep_rows, read_table, stored
@@ -26,19 +28,30 @@ from sitescore.llm.tables import is_held_out, keep_rows, read_table, stored
 #: Labelled documents to learn from, about: ordinary and toxic ones.
 DOCS_PER_LABEL = (10000, 3000)
 WINDOW_WORDS = 6
+#: Windows of a run, about a hundred words.
+RUN_WINDOWS = 16
+#: Bytes of a marking sequence; the compressor leaves shorter repeats alone.
 PART = 5
-#: Shorter repeats are left to chance.
-MIN_MATCH = 5
-_WORD = re.compile(r"[^\s.,;:!?]+")
+#: Bytes of each half of a dictionary.
 DICTIONARY_BYTES = 4000
-#: How many times as often toxic documents must have a word part for it to mark them.
+#: How many times as often a class must have a sequence for it to mark the class.
 MARK_RATIO = 5
+#: Anything but white space, digits and ASCII punctuation; longer runs are cut.
+_WORD = re.compile(r"[^\s0-9!-/:-@\[-`{-~]{1,40}")
+
+
+def _words(text: str | None) -> list[str]:
+    return _WORD.findall((text or "").lower())
+
+
+def _parts(word: bytes) -> list[bytes]:
+    return [word[i : i + PART] for i in range(len(word) - PART + 1)]
 
 
 def _compressor(dictionary: bytes) -> zstandard.ZstdCompressor:
     data = zstandard.ZstdCompressionDict(dictionary, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
     parameters = zstandard.ZstdCompressionParameters.from_level(
-        7, source_size=200, dict_size=len(dictionary), min_match=MIN_MATCH,
+        7, source_size=200, dict_size=2 * DICTIONARY_BYTES, min_match=PART,
         write_content_size=False, write_checksum=False, write_dict_id=False,
     )
     data.precompute_compress(compression_params=parameters)
@@ -47,18 +60,25 @@ def _compressor(dictionary: bytes) -> zstandard.ZstdCompressor:
 
 def _savings(text: str | None, ordinary: Callable, toxic: Callable) -> np.ndarray:
     """Bytes that the toxic dictionary saves in each window of the whole text."""
-    words = (text or "").lower().encode("utf-8").split()
-    windows = [b" " + b" ".join(words[i : i + WINDOW_WORDS]) + b" " for i in range(0, len(words), WINDOW_WORDS)]
+    words = _words(text)
+    windows = (f" {' '.join(words[i : i + WINDOW_WORDS])} ".encode("utf-8") for i in range(0, len(words), WINDOW_WORDS))
     return np.array([len(ordinary(w)) - len(toxic(w)) for w in windows] or [0])
 
 
+def strongest_run(savings: np.ndarray) -> int:
+    """The most that any ``RUN_WINDOWS`` neighbouring windows save together; losses count as zero."""
+    total = np.concatenate(([0], np.cumsum(np.maximum(savings, 0))))
+    width = min(RUN_WINDOWS, len(savings))
+    return int((total[width:] - total[: len(total) - width]).max())
+
+
 def _features(dictionaries: tuple[bytes, bytes]) -> Callable[[list], np.ndarray]:
-    """Mean saving, share of windows with any and share with a large one, of every text."""
+    """Mean saving and strongest run of every text."""
     ordinary, toxic = (_compressor(d).compress for d in dictionaries)
 
     def measure(texts: list[str | None]) -> np.ndarray:
-        saved = [_savings(text, ordinary, toxic) for text in texts]
-        return np.array([(s.mean(), (s >= 1).mean(), (s >= 3).mean()) for s in saved], dtype=float).reshape(-1, 3)
+        saved = (_savings(text, ordinary, toxic) for text in texts)
+        return np.array([(s.mean(), strongest_run(s)) for s in saved], dtype=float).reshape(-1, 2)
 
     return measure
 
@@ -68,9 +88,9 @@ def _count_words_and_parts(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFr
     for frame in frames:
         counts = {(is_word, toxic): Counter() for is_word in (True, False) for toxic in (0, 1)}
         for text, toxic in zip(frame["text"], frame["toxic"]):
-            words = {f" {word} " for word in _WORD.findall(text.lower()) if len(word) <= 40}
+            words = {f" {word} ".encode("utf-8") for word in _words(text)}
             counts[True, toxic].update(words)
-            counts[False, toxic].update({w[i : i + PART] for w in words for i in range(max(1, len(w) - PART + 1))})
+            counts[False, toxic].update({part for word in words for part in _parts(word)})
         for is_word in (True, False):
             ordinary, toxic = counts[is_word, 0], counts[is_word, 1]
             items = list(ordinary.keys() | toxic.keys())
@@ -79,33 +99,59 @@ def _count_words_and_parts(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFr
             })
 
 
+def _marks_class(own: Column, other: Column, n_own: int, n_other: int, n_items: int) -> Column:
+    """Is an item much more frequent in a class, by a likelihood ratio that chance reaches in about one of all items?"""
+    share = n_own / (n_own + n_other)
+    ratio = own * F.log(own / ((own + other) * share))
+    ratio += F.when(other > 0, other * F.log(other / ((own + other) * (1 - share)))).otherwise(0)
+    return (own > 0) & (own * n_other >= MARK_RATIO * other * n_own) & (ratio >= math.log(max(n_items, 1)))
+
+
+def _marking_text(words: list[bytes], marks: set[bytes]) -> bytes:
+    """The stretches of words that consist of marking parts alone, those of the first words last, where they cost least."""
+    text = b"\x01"
+    for word in words:
+        stretch = b""
+        for part in [*_parts(word), b""]:
+            if part in marks:
+                stretch = stretch + part[-1:] if stretch else part
+            elif stretch:
+                if stretch not in text and len(text) + len(stretch) < DICTIONARY_BYTES:
+                    text = b"\x01" + stretch + text
+                stretch = b""
+    return text
+
+
 def train_dictionaries(sample: DataFrame) -> tuple[bytes, bytes]:
-    """The ordinary and the toxic dictionary from rows of ``text`` and ``toxic`` (0 or 1)."""
+    """The ordinary and the toxic dictionary from rows of ``text`` and ``toxic`` (0 or 1), with some of each."""
     totals = {r["toxic"]: r["count"] for r in sample.groupBy("toxic").count().collect()}
-    n_ordinary, n_toxic = totals.get(0, 0), totals.get(1, 0)
     counts = stored(
-        sample.mapInPandas(_count_words_and_parts, "item string, is_word boolean, toxic long, ordinary long")
+        sample.mapInPandas(_count_words_and_parts, "item binary, is_word boolean, toxic long, ordinary long")
         .groupBy("item", "is_word").agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary")),
         "word-counts",
     )
-    words = counts.where("is_word").withColumnRenamed("item", "word")
-    parts = counts.where("NOT is_word").withColumnRenamed("item", "part")
-    # much more frequent in toxic documents, and in enough of them not to be chance
-    marks = parts.where(F.col("toxic") >= max(4, n_toxic // 60)).where(
-        F.col("toxic") * max(n_ordinary, 1) >= MARK_RATIO * (F.col("ordinary") + 1) * max(n_toxic, 1)
+    words, parts = counts.where("is_word"), counts.where("NOT is_word")
+    n_parts = parts.count()
+
+    def most_frequent(items: DataFrame, by: Column) -> list[bytes]:
+        # more than these would not fit into a dictionary
+        return [bytes(r["item"]) for r in items.orderBy(by.desc(), "item").limit(4 * DICTIONARY_BYTES).collect()]
+
+    def marking_text(own: str, other: str, n_own: int, n_other: int) -> bytes:
+        marks = most_frequent(parts.where(_marks_class(F.col(own), F.col(other), n_own, n_other, n_parts)), F.col(own))
+        if not marks:
+            return b"\x01"
+        frequent = words.where((F.col(own) > 0) & (F.col(own) * n_other >= MARK_RATIO * F.col(other) * n_own))
+        return _marking_text(most_frequent(frequent, F.col(own)), set(marks))
+
+    n_ordinary, n_toxic = totals.get(0, 0), totals.get(1, 0)
+    in_both = F.least(F.col("ordinary") / max(n_ordinary, 1), F.col("toxic") / max(n_toxic, 1))
+    common = most_frequent(words.where(F.octet_length("item") > PART), in_both)
+    shared = b"".join(word[:-1] for word in common)[:DICTIONARY_BYTES] + b" "
+    return (
+        marking_text("ordinary", "toxic", n_ordinary, n_toxic) + shared,
+        marking_text("toxic", "ordinary", n_toxic, n_ordinary) + shared,
     )
-    marks = {r["part"] for r in marks.orderBy(F.desc("toxic"), "part").limit(4 * DICTIONARY_BYTES).collect()}
-    marked = words.where("toxic > 0 AND toxic > ordinary").orderBy(F.desc("toxic"), "word").limit(4 * DICTIONARY_BYTES)
-    toxic = b""
-    for word in (r["word"] for r in marked.collect()):
-        at = [i for i in range(max(1, len(word) - PART + 1)) if word[i : i + PART] in marks]
-        span = word[at[0] : at[-1] + PART].encode("utf-8") if at else b""
-        if span and span not in toxic and len(toxic) + len(span) <= DICTIONARY_BYTES:
-            toxic = span + toxic
-    common = words.where("length(word) > 5").orderBy(F.desc("ordinary"), "word").limit(DICTIONARY_BYTES // 4)
-    base = "".join(r["word"][:-1] for r in common.collect()).encode("utf-8")[:DICTIONARY_BYTES] + b" "
-    toxic = toxic.rjust(8, b"\x01")
-    return b"\x01" * len(toxic) + base, toxic + base
 
 
 def fit_logistic(features: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -135,18 +181,20 @@ def _learn(docs: DataFrame, labels: DataFrame) -> Callable[[], Callable[[list],
     # about DOCS_PER_LABEL ids of each kind, whatever the number of labels
     sample = docs.where("text IS NOT NULL").select("doc_id", "text").join(F.broadcast(wanted), "doc_id")
     sample = stored(sample.select("text", "toxic").distinct(), "toxicity-sample")
+    if sample.select("toxic").distinct().count() < 2:
+        return lambda: lambda texts: np.zeros(len(texts))
 
     dictionaries = train_dictionaries(sample)
 
     def measure(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         features = _features(dictionaries)
         for frame in frames:
-            yield pd.DataFrame(features(frame["text"].tolist()), columns=["a", "b", "c"]).assign(toxic=frame["toxic"].to_numpy())
+            yield pd.DataFrame(features(frame["text"].tolist()), columns=["mean", "run"]).assign(toxic=frame["toxic"].to_numpy())
 
-    measured = sample.mapInPandas(measure, "a double, b double, c double, toxic int").toPandas()
+    measured = sample.mapInPandas(measure, "mean double, run double, toxic int").toPandas()
     toxic = measured["toxic"].to_numpy(dtype=float)
     weights = np.where(toxic == 1, 1 / share[1], 1 / share[0])
-    beta, scale = fit_logistic(measured[["a", "b", "c"]].to_numpy(), toxic, weights)
+    beta, scale = fit_logistic(measured[["mean", "run"]].to_numpy(), toxic, weights)
 
     def scorer() -> Callable[[list], np.ndarray]:
         features = _features(dictionaries)
@@ -163,8 +211,8 @@ def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
     learned from. Labels that are null or of unknown documents, and null
     texts, teach nothing. Returns one row per input row: ``doc_id``, ``score``
     (0 to 1) and ``predicted`` (1 from 0.5 on). A null or empty text has no
-    window that saves anything and scores accordingly; without labels of both
-    kinds every score is 0.
+    window that saves anything and scores accordingly; without labelled texts of
+    both kinds every score is 0.
     """
     scorer = _learn(docs, labels)
 
