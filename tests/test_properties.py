@@ -110,6 +110,14 @@ def test_histogram_rank_equals_plain_rank(spark, order):
         assert got[i] == 1 + sum(1 for w in values if key(w) > key(v))
 
 
+@pytest.mark.parametrize("rank_col", ["rank", "key", "value"])
+def test_rank_column_may_have_any_name(spark, rank_col):
+    df = spark.createDataFrame([("a", 5), ("b", 7), ("c", 5)], "id string, v long")
+    ranked = rank_desc(df, "v", rank_col)
+    assert ranked.columns == ["id", "v", rank_col]
+    assert sorted(tuple(r) for r in ranked.collect()) == [("a", 5, 2), ("b", 7, 1), ("c", 5, 2)]
+
+
 def _plan(df) -> str:
     buf = io.StringIO()
     with contextlib.redirect_stdout(buf):
