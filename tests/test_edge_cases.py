@@ -49,6 +49,14 @@ def test_identical_count_rows_are_scored_separately(spark, scratch):
     assert len(a_rows) == 2 and a_rows[0] == a_rows[1]
 
 
+def test_most_exposed_racks_keep_ties_and_repeats(spark, scratch):
+    rows = [(f"{i} ST", "R", 100 - i, 0, 0) for i in range(9)]
+    tied = [("T ST", "A", 50, 0, 0), ("T ST", "B", 50, 0, 0), ("T ST", "B", 50, 0, 0)]
+    data = write_exports(spark, scratch, {"sf_rack_counts": [*rows, *tied, ("Z ST", "Z", 49, 0, 0)]})
+    got = sorted((r["rank"], r["address"], r["location"], r["larceny"]) for r in scores.sf_top_racks_by_larceny(spark, data).collect())
+    assert got == [(i + 1, f"{i} ST", "R", 100 - i) for i in range(9)] + [(10, a, b, n) for a, b, n, *_ in tied]
+
+
 RECENT = "06/01/2014"
 RACK = (37.77, -122.42)
 
