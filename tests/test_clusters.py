@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import random
+
 import pytest
+from pyspark.sql import functions as F
 
+from sitescore.operators.spatial import within_miles
 from sitescore.plans import clusters
 from sitescore.plans.typed_views_sql import CHI_RACKS_TYPED, SF_RACKS_TYPED, haversine
 from tests.frames import duckdb_rows
@@ -62,3 +66,21 @@ def test_sf_clusters_match_union_find(spark, request, tables):
     assert set(got) == set(want)
     for node, (least, size) in want.items():
         assert got[node] == ((least[0], least[1]), size)
+
+
+@pytest.mark.parametrize("lat, lon, spread", [(37.77, -122.42, 0.01), (0.0, 179.999, 0.01), (-70.0, 10.0, 0.02), (89.995, 0.0, 0.01)])
+def test_clusters_of_crowded_points_match_union_find(spark, lat, lon, spread):
+    draw = random.Random(7)
+    rows = [(i, lat + draw.uniform(-spread, spread) / 2, lon + draw.uniform(-spread, spread) * 2) for i in range(150)]
+    rows += [(150 + i, *rows[0][1:]) for i in range(50)]
+    nodes = spark.createDataFrame(rows, "id long, lat double, lon double")
+    a, b = nodes.toDF("a", "lat_a", "lon_a"), nodes.toDF("b", "lat_b", "lon_b")
+    near = within_miles(a, b, point_lat="lat_a", point_lon="lon_a", site_lat="lat_b", site_lon="lon_b", miles=0.05)
+    want = _components([r[0] for r in rows], [(r["a"], r["b"]) for r in near.collect()])
+    got = {r["id"]: r["label"] for r in clusters.proximity_clusters(nodes, 0.05).collect()}
+    assert got == {i: least for i, (least, _) in want.items()}
+
+
+def test_racks_at_one_place_make_no_pairs(spark):
+    places = spark.range(200_000).select("id", F.lit(37.77).alias("lat"), F.lit(-122.42).alias("lon"))
+    assert clusters.proximity_clusters(places).where("label = 0").count() == 200_000
