@@ -2,12 +2,12 @@
 
 Node ids are longs whose order is the order of preference: each component
 is labelled with its least id. Every round a node takes the least label
-among itself and its neighbours (hooking), then the label of the node its
-label names (pointer jumping), which shortens long chains geometrically
-instead of one hop per round. Labels are numbers, so both steps are hash
-aggregates and joins on a long. Each round's labels are checkpointed with
-the previous label beside them, so lineage stays one round deep and the
-fixed-point test is a scan of the checkpoint, not another join.
+among itself and its neighbours (hooking). Then nodes that share a label take
+the least label that any of them has found (jumping), so whole groups merge in
+each round instead of passing a label on from node to node. Labels are numbers,
+so both steps are hash aggregates and joins on a long. Each round's labels are
+checkpointed with the previous label beside them, so lineage stays one round deep
+and the fixed-point test is a scan of the checkpoint, not another join.
 
 A hub with many links, and a label that many nodes share, are split over tasks
 (``skew``), so a component may hold any share of all nodes.
@@ -45,7 +45,9 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
             own.unionByName(from_neighbours).groupBy("id").agg(F.min("label").alias("label"), F.max("_old").alias("_old"))
         )
         shared = crowded_keys(hooked, ["label"])
-        target = hooked.select(F.col("id").alias("label"), F.col("label").alias("_next"))
+        groups = hooked.select(F.col("_old").alias("label"), F.col("label").alias("_next"))
+        target = groups.unionByName(hooked.select(F.col("id").alias("label"), F.col("label").alias("_next")))
+        target = target.groupBy("label").agg(F.min("_next").alias("_next"))
         jumped = dealt(hooked, shared, ["label"]).join(repeated(target, shared, ["label"]), ["label", PART], "left")
         jumped = cut_lineage(jumped.select("id", F.least("label", F.coalesce("_next", "label")).alias("label"), "_old"))
         labels = jumped.select("id", "label")

@@ -5,9 +5,11 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from sitescore.operators import components
 from sitescore.operators.components import connected_components
 from sitescore.operators.skew import PART, crowded_keys, dealt, repeated
 from sitescore.operators.spatial import within_miles
+from sitescore.session import cut_lineage
 
 
 def test_no_part_gets_more_than_a_task_share(spark):
@@ -41,3 +43,13 @@ def test_pairs_across_the_line_where_longitudes_meet(spark, broadcast_limit):
     )
     near = {(a, b) for a in range(1, 5) for b in range(1, 5)} | {(5, 5), (6, 6)}
     assert sorted((r["p"], r["s"]) for r in found.collect()) == sorted(near)
+
+
+def test_long_chain_takes_few_rounds(spark, monkeypatch):
+    stored = []
+    monkeypatch.setattr(components, "cut_lineage", lambda df: stored.append(1) or cut_lineage(df))
+    ids = random.Random(5).sample(range(1_600), 1_600)
+    chain = spark.createDataFrame(list(zip(ids, ids[1:])), "src long, dst long")
+    labels = components.connected_components(spark.range(1_600), chain)
+    assert labels.where("label = 0").count() == 1_600
+    assert len(stored) <= 2 + 2 * 15  # two tables at first, then two in each round
