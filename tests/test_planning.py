@@ -9,7 +9,7 @@ from collections import defaultdict
 
 import pytest
 
-from sitescore.operators.assignment import spaces_in_turn
+from sitescore.operators.assignment import spaces_among_best, spaces_in_turn
 from sitescore.operators.coverage import places_to_serve_all
 from sitescore.operators.repeats import near_repeats
 from sitescore.plans import planning, recommend
@@ -107,6 +107,36 @@ def test_riders_get_the_space_of_their_turn(spark, seed):
     assert {r["request_id"]: r["choice"] for r in spaces_in_turn(frame).collect()} == _in_turn(wishes)
 
 
+def test_riders_dealt_over_several_tasks_get_the_space_of_their_turn(spark):
+    draw = random.Random(7)
+    wishes = [
+        {"request_id": rider, "day": rider % 2, "turn": (rider * 37) % 101, "choice": i + 1, "site_key": f"rack {rack}", "room": rack % 4}
+        for rider in range(100)
+        for i, rack in enumerate(draw.sample(range(20), 4))
+    ]
+    frame = spark.createDataFrame(wishes, "request_id long, day int, turn long, choice int, site_key string, room long")
+    got = spaces_in_turn(frame, riders_in_a_task=20).collect()
+    assert {r["request_id"]: r["choice"] for r in got} == _in_turn(wishes)
+
+
+def test_riders_at_one_place_do_not_add_jobs(spark):
+    def jobs(riders):
+        rows = [(r, 1, r, c, f"rack {c}", 1) for r in range(1, riders + 1) for c in range(1, riders + 1)]
+        frame = spark.createDataFrame(rows, "request_id long, day int, turn long, choice int, site_key string, room long")
+        spark.sparkContext.setJobGroup(f"{riders} riders", "")
+        assert {r["request_id"]: r["choice"] for r in spaces_in_turn(frame).collect()} == {r: r for r in range(1, riders + 1)}
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"{riders} riders"))
+
+    assert jobs(12) <= jobs(3) + 2
+
+
+def test_more_wishes_are_looked_up_where_racks_are_full(spark):
+    wishes = spark.createDataFrame([(p, c, f"rack {c}", 1) for p in (1, 2) for c in range(1, 6)], "place int, choice int, site_key string, room int")
+    riders = spark.createDataFrame([(r, 1, r, 1 + r % 2, 1) for r in range(1, 8)], "request_id long, day int, turn long, place int, area int")
+    got = spaces_among_best(riders, lambda places, k: wishes.where(f"choice <= {k}").join(places, "place"), first=1)
+    assert {r["request_id"]: r["choice"] for r in got.collect()} == {1: 1, 2: 2, 3: 3, 4: 4, 5: 5, 6: None, 7: None}
+
+
 @pytest.mark.parametrize("tables", ["sf01", "odd"])
 def test_assignment_equals_taking_riders_one_by_one(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
