Move fewer rows when counting near repeats

Symptom: sf_bike_theft_near_repeats wrote 41 MB of shuffle data for 0.03 GB of input.
Evidence: 27 MB of it came from one join, which repeated every theft day three times for each place nearby; places were also grouped anew for each use.
Fix: Repeat only the other side of the join, which has one row for each place and day. Start each pair of places from the one with fewer days, group places once, and broadcast the counts by calendar day.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 462 -> 431 s, shuffle 0.64 -> 0.30 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 237 -> 126 MB; at 6 GB of input CPU 1242 -> 1011 s, shuffle 3.20 -> 1.46 GB, spill 0.00 -> 0.00 GB, read 1.04 -> 1.04 GB, longest task 22 -> 35 s, peak JVM execution memory of a task 271 -> 252 MB; with hot keys, at 1 GB of input CPU 520 -> 426 s, shuffle 0.64 -> 0.30 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 11 -> 6 s, peak JVM execution memory of a task 237 -> 126 MB.

@@ -39,8 +39,8 @@ def near_repeats(incidents: DataFrame, mile_bands: dict[str, float], day_bands:
     total = cells.agg(F.sum("n")).first()[0] or 0
     all_pairs = total * (total - 1) // 2
 
-    spots = cells.groupBy("lat", "lon").agg(F.sum("n").alias("n"))
-    sides = [spots.select(*[F.col(c).alias(f"{side}_{c}") for c in ("lat", "lon", "n")]) for side in ("a", "b")]
+    spots = cut_lineage(cells.groupBy("lat", "lon").agg(F.count("*").alias("days"), F.sum("n").alias("n")))
+    sides = [spots.select(*[F.col(c).alias(f"{side}_{c}") for c in spots.columns]) for side in ("a", "b")]
     close = within_miles(
         *sides, point_lat="a_lat", point_lon="a_lon", site_lat="b_lat", site_lon="b_lon", miles=max(mile_bands.values())
     )
@@ -48,7 +48,8 @@ def near_repeats(incidents: DataFrame, mile_bands: dict[str, float], day_bands:
     band = F.when(same_spot, SAME_POINT)
     for name, most in mile_bands.items():
         band = band.when(F.col("distance") <= most, name)
-    once = (F.col("a_lat") < F.col("b_lat")) | ((F.col("a_lat") == F.col("b_lat")) & (F.col("a_lon") <= F.col("b_lon")))
+    # each pair once, first the spot with fewer days: its days are moved to the other one below
+    once = F.struct("a_days", "a_lat", "a_lon") <= F.struct("b_days", "b_lat", "b_lon")
     close = cut_lineage(close.where(once).withColumn("distance_band", band))
     by_distance = close.groupBy("distance_band").agg(
         F.sum(_pairs(F.col("distance_band") == SAME_POINT, F.col("a_n"), F.col("b_n"))).alias("near")
@@ -58,23 +59,25 @@ def near_repeats(incidents: DataFrame, mile_bands: dict[str, float], day_bands:
     later = days.select(F.col("day").alias("other"), F.col("n").alias("m"))
     gaps = days.withColumn("gap", F.explode(F.sequence(F.lit(0), F.lit(last_day)))).withColumn("other", F.date_add("day", F.col("gap")))
     by_days = (
-        gaps.join(later, "other")
+        gaps.join(F.broadcast(later), "other")  # one row a calendar day, however many incidents
         .groupBy(_day_band(F.col("gap"), day_bands).alias("max_days"))
         .agg(F.sum(_pairs(F.col("gap") == 0, F.col("n"), F.col("m"))).alias("soon"))
     )
 
-    # days within reach of each other lie in the same or in neighbouring periods
+    # Days within reach of each other lie in the same or in neighbouring periods. The second
+    # side has one row for each cell, the first one for each cell and place nearby: only the
+    # second is repeated for the periods around.
     period = F.floor(F.unix_date("day") / (last_day + 1))
-    first = cells.select(F.col("lat").alias("a_lat"), F.col("lon").alias("a_lon"), F.col("day").alias("a_day"), "n", period.alias("_p"))
+    around = F.explode(F.sequence(period - 1, period + 1))
+    first = cells.select(F.col("lat").alias("a_lat"), F.col("lon").alias("a_lon"), F.col("day").alias("a_day"), "n", period.alias("period"))
     second = cells.select(
-        F.col("lat").alias("b_lat"), F.col("lon").alias("b_lon"), F.col("day").alias("b_day"), F.col("n").alias("m"), period.alias("period")
+        F.col("lat").alias("b_lat"), F.col("lon").alias("b_lon"), F.col("day").alias("b_day"), F.col("n").alias("m"), around.alias("period")
     )
-    around = F.explode(F.sequence(F.col("_p") - 1, F.col("_p") + 1))
     gap = F.abs(F.datediff("a_day", "b_day"))
     same_spot = F.col("distance_band") == SAME_POINT
     by_both = (
         close.select("a_lat", "a_lon", "b_lat", "b_lon", "distance_band")
-        .join(first.withColumn("period", around), ["a_lat", "a_lon"])
+        .join(first, ["a_lat", "a_lon"])
         .join(second, ["b_lat", "b_lon", "period"])
         .where((gap <= last_day) & (~same_spot | (F.col("a_day") <= F.col("b_day"))))
         .groupBy("distance_band", _day_band(gap, day_bands).alias("max_days"))

@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import datetime as dt
+import itertools
 import math
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import pytest
 
@@ -182,6 +183,34 @@ def test_near_repeats_count_pairs_at_the_edges_of_bands(spark):
     }
 
 
+def _shuffled_rows(plan) -> int:
+    """Rows that the exchanges of a finished plan have written."""
+    kind = plan.getClass().getSimpleName()
+    if kind == "AdaptiveSparkPlanExec":
+        return _shuffled_rows(plan.executedPlan())
+    if kind.endswith("QueryStageExec"):
+        return _shuffled_rows(plan.plan())
+    children = plan.children()
+    own = plan.metrics().apply("shuffleRecordsWritten").value() if kind == "ShuffleExchangeExec" else 0
+    return own + sum(_shuffled_rows(children.apply(i)) for i in range(children.size()))
+
+
+def test_near_repeats_do_not_copy_a_busy_place_for_each_place_nearby(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # small tables must shuffle as large ones do
+    thefts = [(0, day) for day in range(300)] + [(place, 7 * place) for place in range(1, 31)] + [(5, 35), (0, 3)]
+    start = dt.date(2015, 1, 1)
+    rows = [(37.75 + place / 10_000, -122.42, start + dt.timedelta(day)) for place, day in thefts]
+    out = near_repeats(session.createDataFrame(rows, "lat double, lon double, day date"), {"0.1 mile": 0.1, "0.25 mile": 0.25}, [7, 14, 28])
+
+    want = Counter()
+    for (a, day), (b, other) in itertools.combinations(thefts, 2):
+        band = "same point" if a == b else "0.1 mile" if abs(a - b) <= 14 else "0.25 mile"
+        want[band, next((most for most in (7, 14, 28) if abs(day - other) <= most), None)] += 1
+    assert {(r["distance_band"], r["max_days"]): r["pairs"] for r in out.collect()} == {k: n for k, n in want.items() if k[1]}
+    assert _shuffled_rows(out._jdf.queryExecution().executedPlan()) < 5_000  # 31 places with 330 days in all
+
+
 def test_near_repeats_of_no_or_one_theft(spark, scratch):
     crime = sf_crime(1, "LARCENY/THEFT", "PETTY THEFT BICYCLE", "01/02/2015", 37.75, -122.42)
     for crimes in ([], [crime, crime]):
