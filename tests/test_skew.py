@@ -1,12 +1,14 @@
 """Crowded keys, groups and cells are split, and results stay the same."""
 
 import random
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
 from sitescore.operators import components
 from sitescore.operators.components import connected_components
+from sitescore.operators.counting import box_pairs
 from sitescore.operators.skew import PART, crowded_keys, dealt, repeated
 from sitescore.operators.spatial import within_miles
 from sitescore.session import cut_lineage
@@ -23,6 +25,19 @@ def test_no_part_gets_more_than_a_task_share(spark):
     assert joined.count() == 8000 and joined.where("double != 2 * k").count() == 0
 
 
+def test_pairs_of_one_file_and_one_place_are_made_by_all_tasks(spark):
+    crimes = [(i // 2, "ROBBERY", 37.75, -122.42) for i in range(4_000)]  # every row twice
+    odd = [(None, None, 37.75, -122.42), (-1, "ROBBERY", None, -122.42), (-2, "ROBBERY", 37.75, float("nan")), (-3, "ROBBERY", 37.8, -122.42)]
+    incidents = spark.createDataFrame(crimes + odd, "pd_id long, category string, lat double, lon double").coalesce(1)
+    sites = spark.createDataFrame([("1 A ST", None, 37.75, -122.42), ("1 A ST", "B", 37.7501, -122.42)], "address string, name string, lat double, lon double")
+    pairs = box_pairs(sites, incidents, site_cols=["address", "name"], incident_cols=["pd_id", "category"])
+
+    want = Counter(("1 A ST", name, pd_id, kind) for pd_id, kind, *_ in [*crimes, odd[0]] for name in (None, "B"))
+    assert Counter(tuple(r) for r in pairs.collect()) == want
+    loads = [r["count"] for r in pairs.groupBy(F.spark_partition_id()).count().collect()]
+    assert max(loads) <= 1.5 * 8_002 / int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def test_component_around_a_hub_and_chains(spark):
     rng = random.Random(1)
     links = [(500, i) for i in range(501, 900)] + [(i, i + 1) for i in range(100, 140)] + [(900, 100)]
