@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sitescore.session import run_path
 from sitescore.sources import (
@@ -45,8 +46,12 @@ def chi_ingest_racks(spark: SparkSession, data_dir: str) -> DataFrame:
 def chi_ingest_crimes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate CHI export lines: well-formed records become typed incidents,
     the rest (header, wrong width, missing coordinates) go to a quarantine."""
-    # Both outputs come from one parse of the lines, kept for the second write.
-    split = split_chi_lines(Exports(spark, data_dir).chi_crime_lines).persist(StorageLevel.MEMORY_AND_DISK)
+    # Both outputs come from one parse of the lines, kept for the second write. The quarantine
+    # needs the text of rejected lines, the incidents the fields of valid ones: no line keeps both.
+    split = split_chi_lines(Exports(spark, data_dir).chi_crime_lines)
+    valid = F.col("reason").isNull()
+    split = split.withColumns({"line": F.when(~valid, F.col("line")), "fields": F.when(valid, F.col("fields"))})
+    split = split.persist(StorageLevel.MEMORY_AND_DISK)
     replace_parquet(rejected_chi_lines(split), run_path(spark, "chi_rejected_lines"))
     typed = replace_parquet(typed_chi_incidents(split), run_path(spark, "chi_incidents"))
     split.unpersist()

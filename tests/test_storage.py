@@ -4,6 +4,9 @@ from pyspark.sql import functions as F
 
 from sitescore.functions import csv_fields
 from sitescore.plans import ingest, streams
+from sitescore.sources import typed_chi_incidents
+from sitescore.sources.sinks import replace_parquet
+from tests.tables import write_exports
 
 
 def test_stream_reads_a_folder_of_part_files_like_one_file(spark, sf001, tmp_path):
@@ -30,3 +33,21 @@ def test_later_ingest_leaves_earlier_result_and_undated_years_are_numbers(spark,
     assert dict(second.dtypes)["year"] == "int" and second.where("year IS NULL").count() == 5
     assert ingest.sf_ingest_crimes(spark, str(tmp_path / "empty")).count() == 0
     assert first.count() == rows > 0
+
+
+def test_chi_ingest_keeps_each_line_in_the_one_form_that_its_output_needs(spark, scratch, monkeypatch):
+    # lines made up for this test: a header, two equal records, a short line, one without coordinates and none at all
+    record = '7,HX1,d,0 W A ST,i,THEFT,"OVER ""$500""",é STREET,,,,,,,,,,2015,,41.88,-87.63,"(41.88, -87.63)"'
+    blank = record.replace("41.88,-87.63,", ",,", 1)
+    lines = [(0, "ID" + "," * 21), (1, record), (2, record), (3, "é,short"), (4, blank), (5, None)]
+    kept, stored = [], []
+    monkeypatch.setattr(ingest, "typed_chi_incidents", lambda split: kept.append(split) or typed_chi_incidents(split))
+    monkeypatch.setattr(ingest, "replace_parquet", lambda df, path: stored.append(replace_parquet(df, path)) or stored[-1])
+    typed = ingest.chi_ingest_crimes(spark, write_exports(spark, scratch, {"chi_crime_lines": lines}))
+
+    row = (7, "0 W A ST", "THEFT", 'OVER "$500"', " STREET", 2015, 41.88, -87.63)
+    assert sorted(tuple(r) for r in typed.collect()) == [(1, *row), (2, *row), (5, *[None] * 8)]
+    assert sorted(tuple(r) for r in stored[0].collect()) == [
+        (0, "header", 22, lines[0][1]), (3, "field_count", 2, "é,short"), (4, "missing_coordinates", 22, blank)
+    ]
+    assert kept[0].where("line IS NOT NULL AND fields IS NOT NULL").count() == 0
