@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from sitescore.operators import components
 from sitescore.operators.components import connected_components
 from sitescore.operators.counting import box_pairs
-from sitescore.operators.skew import PART, crowded_keys, dealt, repeated
+from sitescore.operators.skew import PART, crowded_keys, crowded_pairs, dealt, repeated
 from sitescore.operators.spatial import within_miles
 from sitescore.session import cut_lineage
 
@@ -25,6 +25,16 @@ def test_no_part_gets_more_than_a_task_share(spark):
     assert joined.count() == 8000 and joined.where("double != 2 * k").count() == 0
 
 
+def test_no_part_makes_more_pairs_than_a_task_share(spark):
+    many = spark.range(8000).select("id", (F.col("id") % 100).alias("k"))
+    few = spark.range(199).select(F.greatest(F.lit(0), F.col("id") - 99).alias("k"), F.col("id").alias("other"))  # key 0 has 100 rows
+    crowded = crowded_pairs(many, few, ["k"])
+    joined = dealt(many, crowded, ["k"]).join(repeated(few, crowded, ["k"]), ["k", PART])
+    assert joined.select("id", "other").distinct().count() == joined.count() == 80 * 199
+    share = 80 * 199 / int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert joined.groupBy("k", PART).count().agg(F.max("count")).first()[0] <= share
+
+
 def test_pairs_of_one_file_and_one_place_are_made_by_all_tasks(spark):
     crimes = [(i // 2, "ROBBERY", 37.75, -122.42) for i in range(4_000)]  # every row twice
     odd = [(None, None, 37.75, -122.42), (-1, "ROBBERY", None, -122.42), (-2, "ROBBERY", 37.75, float("nan")), (-3, "ROBBERY", 37.8, -122.42)]
@@ -33,7 +43,8 @@ def test_pairs_of_one_file_and_one_place_are_made_by_all_tasks(spark):
     pairs = box_pairs(sites, incidents, site_cols=["address", "name"], incident_cols=["pd_id", "category"])
 
     want = Counter(("1 A ST", name, pd_id, kind) for pd_id, kind, *_ in [*crimes, odd[0]] for name in (None, "B"))
-    assert Counter(tuple(r) for r in pairs.collect()) == want
+    shuffled = box_pairs(sites, incidents, site_cols=["address", "name"], incident_cols=["pd_id", "category"], broadcast_limit=0)
+    assert Counter(tuple(r) for r in pairs.collect()) == Counter(tuple(r) for r in shuffled.collect()) == want
     loads = [r["count"] for r in pairs.groupBy(F.spark_partition_id()).count().collect()]
     assert max(loads) <= 1.5 * 8_002 / int(spark.conf.get("spark.sql.shuffle.partitions"))
 
